@@ -7,7 +7,7 @@ Silver table must carry.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -186,3 +186,5 @@ BY_NAME = {e.name: e for e in ENTITIES}
 # The customer change feed has the customer columns plus the system that sent the change.
 CUSTOMER_UPDATES_TABLE = "customer_updates"
 CUSTOMER_UPDATE_COLUMNS = (*CUSTOMERS.columns, "source_system")
+CUSTOMER_UPDATES = replace(CUSTOMERS, name="customer_updates", raw_table=CUSTOMER_UPDATES_TABLE,
+                           columns=CUSTOMER_UPDATE_COLUMNS)
