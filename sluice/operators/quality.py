@@ -20,9 +20,14 @@ def tag(df: DataFrame, entity: Entity) -> DataFrame:
     return clean(df, entity).withColumn(REASON, entity.reject_reason())
 
 
+def raw_text_columns(entity: Entity) -> list[str]:
+    return [f"{entity.date_column}_raw"] if entity.date_column else []
+
+
 def valid_rows(df: DataFrame, entity: Entity) -> DataFrame:
-    """Cleaned rows that pass every rule, in Silver shape."""
-    return tag(df, entity).filter(F.col(REASON).isNull()).select(*entity.silver_columns)
+    """Cleaned rows that pass every rule: Silver columns plus the raw date text (kept so that a
+    row later refused by a foreign-key check can be stored as a reject with it)."""
+    return tag(df, entity).filter(F.col(REASON).isNull()).select(*entity.silver_columns, *raw_text_columns(entity))
 
 
 def split_valid_rejected(tagged: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
@@ -34,8 +39,7 @@ def split_valid_rejected(tagged: DataFrame, entity: Entity) -> tuple[DataFrame,
 
 def reject_columns(entity: Entity) -> list[str]:
     """Columns of a stored reject row: Silver columns, the raw date text, the reason."""
-    extra = [f"{entity.date_column}_raw"] if entity.date_column else []
-    return [*entity.columns, *LINEAGE, *extra, REASON]
+    return [*entity.columns, *LINEAGE, *raw_text_columns(entity), REASON]
 
 
 def reject_view(rejects: DataFrame, entity: Entity) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.operators import fold
 from sluice.operators.dedupe import newest_per_key
 from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
-from sluice.operators.quality import REASON, reject_view, tag, valid_rows
+from sluice.operators.quality import REASON, reject_columns, reject_view, tag, valid_rows
 from sluice.retail import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from sluice.sources.raw import bronze_rows
 
@@ -43,11 +43,13 @@ class SilverBuild:
     # -- entities without parents ----------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
-        return newest_per_key(self.valid(CUSTOMERS), [CUSTOMERS.key], CUSTOMERS.silver_columns)
+        newest = newest_per_key(self.valid(CUSTOMERS), [CUSTOMERS.key], CUSTOMERS.silver_columns)
+        return newest.select(*CUSTOMERS.silver_columns)
 
     @cached_property
     def products(self) -> DataFrame:
-        return newest_per_key(self.valid(PRODUCTS), [PRODUCTS.key], PRODUCTS.silver_columns)
+        newest = newest_per_key(self.valid(PRODUCTS), [PRODUCTS.key], PRODUCTS.silver_columns)
+        return newest.select(*PRODUCTS.silver_columns)
 
     @cached_property
     def customer_from(self) -> DataFrame:
@@ -118,12 +120,44 @@ class SilverBuild:
         return now.withColumn(
             REASON, F.when(~F.col("order_ok"), F.lit("unknown_order_id")).otherwise(F.lit("unknown_product_id")))
 
+    def entity_rejects(self, entity: Entity) -> DataFrame:
+        """Stored reject rows of one entity (Silver columns, raw date text, reason): rule rejects
+        plus, for orders and lines, the candidates the foreign-key checks did not accept."""
+        cols = reject_columns(entity)
+        out = self.rule_rejects(entity).select(*cols)
+        if entity is ORDERS:
+            out = out.unionByName(self.unmatched_orders.select(*cols))
+        elif entity is ORDER_ITEMS:
+            out = out.unionByName(self.unmatched_items.select(*cols))
+        return out
+
     def rejects(self) -> DataFrame:
         """The reject listing of the last delivery: rule rejects of every Bronze row plus the
         candidates the foreign-key checks did not accept."""
-        parts = [reject_view(self.rule_rejects(e), e) for e in ENTITIES]
-        parts.append(reject_view(self.unmatched_orders, ORDERS))
-        parts.append(reject_view(self.unmatched_items, ORDER_ITEMS))
+        parts = [reject_view(self.entity_rejects(e), e) for e in ENTITIES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*REJECT_COLUMNS)
+
+    def materialize(self, out_dir: str) -> "Layers":
+        """Write the four Silver tables and their reject tables and return them as read back."""
+        from sluice.sources.files import write_parquet_and_read
+        silver = {e.name: write_parquet_and_read(self.table(e.name), f"{out_dir}/silver/{e.name}") for e in ENTITIES}
+        rejects = {e.name: write_parquet_and_read(self.entity_rejects(e), f"{out_dir}/rejects/{e.name}")
+                   for e in ENTITIES}
+        bronze = {e.name: self.bronze(e) for e in ENTITIES}
+        return Layers(bronze, silver, rejects)
+
+
+class Layers:
+    """Bronze, Silver and reject tables of one state, by entity name."""
+
+    def __init__(self, bronze: dict[str, DataFrame], silver: dict[str, DataFrame], rejects: dict[str, DataFrame]):
+        self.bronze, self.silver, self.rejects = bronze, silver, rejects
+
+    def reject_listing(self) -> DataFrame:
+        parts = [reject_view(self.rejects[e.name], e) for e in ENTITIES]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
