@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.dedupe import first_by, newest_order
-from sluice.operators.joins import broadcast_if_small
 
 UNTIL = "until_seq"
 ACCEPTED = "accepted_seq"
@@ -73,12 +72,11 @@ def order_acceptance_windows(folded_orders: DataFrame) -> DataFrame:
             .select("order_id", F.col(ACCEPTED).alias("order_from"), F.col(UNTIL).alias("order_until")))
 
 
-def fold_items(item_versions: DataFrame, order_windows: DataFrame, product_from: DataFrame,
-               max_broadcast_rows: int) -> DataFrame:
+def fold_items(item_versions: DataFrame, order_windows: DataFrame, product_from: DataFrame) -> DataFrame:
     """Item versions with ``accepted_seq``: the first delivery inside the version's span at
-    which its order's candidate is accepted and its product exists."""
-    products = broadcast_if_small(product_from, max_broadcast_rows)
-    v = item_versions.join(products, "product_id", "left")
+    which its order's candidate is accepted and its product exists. ``product_from`` may be
+    marked for broadcast by the caller."""
+    v = item_versions.join(product_from, "product_id", "left")
     joined = v.join(order_windows, "order_id", "left")
     start = _later_of(F.col("batch_seq"), F.col("product_from"), F.col("order_from"))
     stop = F.least(F.col(UNTIL), F.col("order_until"))
@@ -88,10 +86,10 @@ def fold_items(item_versions: DataFrame, order_windows: DataFrame, product_from:
 
 
 def current_item_candidates(item_versions: DataFrame, accepted_orders: DataFrame,
-                            product_from: DataFrame, max_broadcast_rows: int) -> DataFrame:
+                            product_from: DataFrame) -> DataFrame:
     """The newest item version per key with ``order_ok`` and ``product_ok`` for the last delivery."""
     now = item_versions.filter(F.col(UNTIL).isNull())
-    now = now.join(broadcast_if_small(product_from, max_broadcast_rows), "product_id", "left")
+    now = now.join(product_from, "product_id", "left")
     now = now.join(accepted_orders.select("order_id", F.lit(True).alias("order_ok")), "order_id", "left")
     return now.withColumns({
         "order_ok": F.coalesce(F.col("order_ok"), F.lit(False)),

@@ -18,7 +18,9 @@ from sluice.operators.dedupe import newest_per_key
 from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
 from sluice.operators.quality import REASON, reject_columns, reject_view, tag, valid_rows
 from sluice.retail import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
-from sluice.sources.raw import bronze_rows
+from sluice.session import fresh_dir
+from sluice.sources.files import write_parquet_and_read
+from sluice.sources.raw import bronze_rows, read_table
 
 REJECT_COLUMNS = ["entity", "record_key", "reject_reason", "batch_seq", "source_file", "ingested_at"]
 
@@ -27,11 +29,30 @@ class SilverBuild:
     """Lazily built Silver tables and rejects for one set of raw tables and one delivery."""
 
     def __init__(self, spark: SparkSession, base_dir: str, upto: int | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, work_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.upto = upto
         self.max_broadcast_rows = max_broadcast_rows
+        self._work_dir = work_dir
+
+    @cached_property
+    def work_dir(self) -> str:
+        return self._work_dir or fresh_dir(self.spark, "silver-build")
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result once and continue from the stored table: later plans
+        stay small and the result is not recomputed by every consumer."""
+        return write_parquet_and_read(df, f"{self.work_dir}/{name}")
+
+    @cached_property
+    def product_bound(self) -> int:
+        """Upper bound on product keys: the raw catalogue's row count (from Parquet metadata)."""
+        return read_table(self.spark, self.base_dir, PRODUCTS.raw_table).count()
+
+    def small_products(self, df: DataFrame) -> DataFrame:
+        """Mark a product-keyed table for broadcast when the catalogue bound allows it."""
+        return F.broadcast(df) if self.product_bound <= self.max_broadcast_rows else df
 
     # -- inputs ---------------------------------------------------------------------------
     def bronze(self, entity: Entity) -> DataFrame:
@@ -44,12 +65,12 @@ class SilverBuild:
     @cached_property
     def customers(self) -> DataFrame:
         newest = newest_per_key(self.valid(CUSTOMERS), [CUSTOMERS.key], CUSTOMERS.silver_columns)
-        return newest.select(*CUSTOMERS.silver_columns)
+        return self._keep("customers", newest.select(*CUSTOMERS.silver_columns))
 
     @cached_property
     def products(self) -> DataFrame:
         newest = newest_per_key(self.valid(PRODUCTS), [PRODUCTS.key], PRODUCTS.silver_columns)
-        return newest.select(*PRODUCTS.silver_columns)
+        return self._keep("products", newest.select(*PRODUCTS.silver_columns))
 
     @cached_property
     def customer_from(self) -> DataFrame:
@@ -57,20 +78,20 @@ class SilverBuild:
 
     @cached_property
     def product_from(self) -> DataFrame:
-        return fold.available_from(self.valid(PRODUCTS), "product_id", "product_from")
+        return self._keep("product_from", fold.available_from(self.valid(PRODUCTS), "product_id", "product_from"))
 
     # -- orders ---------------------------------------------------------------------------
     @cached_property
     def order_fold(self) -> DataFrame:
         versions = fold.versions(self.valid(ORDERS), ORDERS.key, ORDERS.silver_columns)
-        return fold.fold_orders(versions, self.customer_from)
+        return self._keep("order_fold", fold.fold_orders(versions, self.customer_from))
 
     def orders_with_acceptance(self) -> DataFrame:
         return fold.silver_from_versions(self.order_fold, ORDERS.key, ORDERS.silver_columns, keep_accepted=True)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return fold.silver_from_versions(self.order_fold, ORDERS.key, ORDERS.silver_columns)
+        return self._keep("orders", fold.silver_from_versions(self.order_fold, ORDERS.key, ORDERS.silver_columns))
 
     @cached_property
     def accepted_orders_now(self) -> DataFrame:
@@ -80,12 +101,14 @@ class SilverBuild:
     # -- order lines ----------------------------------------------------------------------
     @cached_property
     def item_versions(self) -> DataFrame:
-        return fold.versions(self.valid(ORDER_ITEMS), ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
+        versions = fold.versions(self.valid(ORDER_ITEMS), ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
+        return self._keep("item_versions", versions)
 
     @cached_property
     def item_fold(self) -> DataFrame:
-        return fold.fold_items(self.item_versions, fold.order_acceptance_windows(self.order_fold),
-                               self.product_from, self.max_broadcast_rows)
+        folded = fold.fold_items(self.item_versions, fold.order_acceptance_windows(self.order_fold),
+                                 self.small_products(self.product_from))
+        return self._keep("item_fold", folded)
 
     def order_items_with_acceptance(self) -> DataFrame:
         return fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns,
@@ -93,7 +116,8 @@ class SilverBuild:
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
+        silver = fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
+        return self._keep("order_items", silver)
 
     def table(self, name: str) -> DataFrame:
         return {"customers": self.customers, "products": self.products,
@@ -115,7 +139,7 @@ class SilverBuild:
         """Current line candidates not accepted: their order is not accepted now, else their
         product does not exist."""
         now = fold.current_item_candidates(self.item_versions, self.accepted_orders_now,
-                                           self.product_from, self.max_broadcast_rows)
+                                           self.small_products(self.product_from))
         now = now.filter(~(F.col("order_ok") & F.col("product_ok")))
         return now.withColumn(
             REASON, F.when(~F.col("order_ok"), F.lit("unknown_order_id")).otherwise(F.lit("unknown_product_id")))
@@ -140,12 +164,10 @@ class SilverBuild:
             out = out.unionByName(p)
         return out.select(*REJECT_COLUMNS)
 
-    def materialize(self, out_dir: str) -> "Layers":
-        """Write the four Silver tables and their reject tables and return them as read back."""
-        from sluice.sources.files import write_parquet_and_read
-        silver = {e.name: write_parquet_and_read(self.table(e.name), f"{out_dir}/silver/{e.name}") for e in ENTITIES}
-        rejects = {e.name: write_parquet_and_read(self.entity_rejects(e), f"{out_dir}/rejects/{e.name}")
-                   for e in ENTITIES}
+    def materialize(self) -> "Layers":
+        """The four Silver tables (stored as they are built) and their reject tables, written."""
+        silver = {e.name: self.table(e.name) for e in ENTITIES}
+        rejects = {e.name: self._keep(f"rejects_{e.name}", self.entity_rejects(e)) for e in ENTITIES}
         bronze = {e.name: self.bronze(e) for e in ENTITIES}
         return Layers(bronze, silver, rejects)
 
@@ -169,8 +191,6 @@ def silver_table(spark: SparkSession, base_dir: str, name: str, upto: int | None
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    from sluice.session import fresh_dir
-    from sluice.sources.files import write_parquet_and_read
     return write_parquet_and_read(df, fresh_dir(spark, name))
 
 

@@ -29,3 +29,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(spark):
+    from tests.tiny import write_tiny
+    return write_tiny(spark, tempfile.mkdtemp(prefix="sluice-tiny-"))
