@@ -38,7 +38,7 @@ class GoldBuild:
     @cached_property
     def detail(self) -> DataFrame:
         s = self.silver
-        d = sales_detail(s.customers, s.products, s.orders, s.order_items)
+        d = sales_detail(s.customers, s.products, s.orders, s.order_items, s.max_broadcast_rows, s.product_bound)
         return write_parquet_and_read(d, f"{self.out}/gold_sales_detail")
 
     @cached_property

@@ -26,8 +26,10 @@ MONTHLY_COLUMNS = ["order_month", "category", "num_orders", "units_sold", "gross
 
 
 def joined_lines(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame,
-                 exclude_cancelled: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Silver lines with their order, customer and product attributes (inner joins)."""
+                 exclude_cancelled: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 product_bound: int | None = None) -> DataFrame:
+    """Silver lines with their order, customer and product attributes (inner joins).
+    ``product_bound`` is a known upper bound on product rows; without it the products are counted."""
     o = orders.select("order_id", "customer_id", "order_date", "order_status", "sales_channel")
     if exclude_cancelled:
         o = o.filter(F.col("order_status") != F.lit("Cancelled"))
@@ -36,13 +38,17 @@ def joined_lines(customers: DataFrame, products: DataFrame, orders: DataFrame, i
     i = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
     enriched_orders = o.join(c, "customer_id", "inner")
     lines = i.join(enriched_orders, "order_id", "inner")
-    return lines.join(broadcast_if_small(p, max_broadcast_rows), "product_id", "inner")
+    if product_bound is not None:
+        small = F.broadcast(p) if product_bound <= max_broadcast_rows else p
+    else:
+        small = broadcast_if_small(p, max_broadcast_rows)
+    return lines.join(small, "product_id", "inner")
 
 
 def sales_detail(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, product_bound: int | None = None) -> DataFrame:
     """gold_sales_detail: non-cancelled lines with exact decimal measures."""
-    lines = joined_lines(customers, products, orders, items, True, max_broadcast_rows)
+    lines = joined_lines(customers, products, orders, items, True, max_broadcast_rows, product_bound)
     lines = lines.withColumn("order_month", month_key("order_date"))
     return with_sales_measures(lines).select(*DETAIL_COLUMNS)
 

@@ -35,6 +35,8 @@ class SilverBuild:
         self.upto = upto
         self.max_broadcast_rows = max_broadcast_rows
         self._work_dir = work_dir
+        self._bronze: dict[str, DataFrame] = {}
+        self._valid: dict[str, DataFrame] = {}
 
     @cached_property
     def work_dir(self) -> str:
@@ -56,21 +58,25 @@ class SilverBuild:
 
     # -- inputs ---------------------------------------------------------------------------
     def bronze(self, entity: Entity) -> DataFrame:
-        return bronze_rows(self.spark, self.base_dir, entity, upto=self.upto)
+        if entity.name not in self._bronze:
+            self._bronze[entity.name] = bronze_rows(self.spark, self.base_dir, entity, upto=self.upto)
+        return self._bronze[entity.name]
 
     def valid(self, entity: Entity) -> DataFrame:
-        return valid_rows(self.bronze(entity), entity)
+        if entity.name not in self._valid:
+            self._valid[entity.name] = valid_rows(self.bronze(entity), entity)
+        return self._valid[entity.name]
 
     # -- entities without parents ----------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
         newest = newest_per_key(self.valid(CUSTOMERS), [CUSTOMERS.key], CUSTOMERS.silver_columns)
-        return self._keep("customers", newest.select(*CUSTOMERS.silver_columns))
+        return newest.select(*CUSTOMERS.silver_columns)
 
     @cached_property
     def products(self) -> DataFrame:
         newest = newest_per_key(self.valid(PRODUCTS), [PRODUCTS.key], PRODUCTS.silver_columns)
-        return self._keep("products", newest.select(*PRODUCTS.silver_columns))
+        return newest.select(*PRODUCTS.silver_columns)
 
     @cached_property
     def customer_from(self) -> DataFrame:
@@ -78,7 +84,7 @@ class SilverBuild:
 
     @cached_property
     def product_from(self) -> DataFrame:
-        return self._keep("product_from", fold.available_from(self.valid(PRODUCTS), "product_id", "product_from"))
+        return fold.available_from(self.valid(PRODUCTS), "product_id", "product_from")
 
     # -- orders ---------------------------------------------------------------------------
     @cached_property
@@ -91,7 +97,7 @@ class SilverBuild:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._keep("orders", fold.silver_from_versions(self.order_fold, ORDERS.key, ORDERS.silver_columns))
+        return fold.silver_from_versions(self.order_fold, ORDERS.key, ORDERS.silver_columns)
 
     @cached_property
     def accepted_orders_now(self) -> DataFrame:
@@ -101,8 +107,7 @@ class SilverBuild:
     # -- order lines ----------------------------------------------------------------------
     @cached_property
     def item_versions(self) -> DataFrame:
-        versions = fold.versions(self.valid(ORDER_ITEMS), ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
-        return self._keep("item_versions", versions)
+        return fold.versions(self.valid(ORDER_ITEMS), ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
 
     @cached_property
     def item_fold(self) -> DataFrame:
@@ -116,8 +121,7 @@ class SilverBuild:
 
     @cached_property
     def order_items(self) -> DataFrame:
-        silver = fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
-        return self._keep("order_items", silver)
+        return fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns)
 
     def table(self, name: str) -> DataFrame:
         return {"customers": self.customers, "products": self.products,

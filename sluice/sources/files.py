@@ -33,7 +33,7 @@ def write_parquet_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the written table. The write also cuts the lineage,
     so later steps plan against the stored table rather than the whole upstream plan."""
     write_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
