@@ -1,0 +1,38 @@
+"""Row selection and partition layout."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def rebalance(df: DataFrame, n: int, shuffle: bool = True, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread rows over ``n`` partitions (a shuffle, optionally hashed on ``keys`` so later
+    joins or aggregates on them reuse the layout), or merge partitions without a shuffle, which
+    can only lower the count."""
+    if shuffle:
+        return df.repartition(n, *keys) if keys else df.repartition(n)
+    return df.coalesce(n)
+
+
+def limit_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first n rows; n = 0 keeps only the schema."""
+    return df.limit(n)
+
+
+def filter_nulls(df: DataFrame, cols: Sequence[str], keep: bool = False) -> DataFrame:
+    """Rows with a null in any of ``cols`` (keep=True) or rows with none (keep=False)."""
+    any_null = None
+    for c in cols:
+        cond = F.col(c).isNull()
+        any_null = cond if any_null is None else (any_null | cond)
+    return df.filter(any_null) if keep else df.filter(~any_null)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFrame:
+    """Multi-key sort; a key is a name (ascending) or (name, descending)."""
+    cols = [F.col(k).desc() if isinstance(k, tuple) and k[1] else F.col(k if isinstance(k, str) else k[0])
+            for k in keys]
+    return df.orderBy(*cols)

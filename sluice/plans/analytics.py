@@ -21,7 +21,7 @@ from sluice.operators.windows import growth_over_previous, rank_all, top_n_per_g
 from sluice.plans.gold import monthly_category, sales_detail
 from sluice.plans.silver import SilverBuild
 from sluice.session import fresh_dir
-from sluice.sources.files import write_parquet_and_read
+from sluice.sources.files import sql_over_views, write_parquet_and_read
 
 ITEM_PRODUCT_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct",
                         "product_name", "category", "brand", "cost_price", "list_price"]
@@ -99,9 +99,8 @@ def monthly_category_sales_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     views; it is compared with the DataFrame result and any differing row is reported."""
     gold = GoldBuild(spark, base_dir)
     s = gold.silver
-    for name in ("customers", "products", "orders", "order_items"):
-        s.table(name).createOrReplaceTempView(f"silver_{name}")
-    via_sql = _kept(spark.sql(MONTHLY_CATEGORY_SALES_SPARK_SQL), spark, "monthly_category_sales_sql")
+    views = {f"silver_{name}": s.table(name) for name in ("customers", "products", "orders", "order_items")}
+    via_sql = _kept(sql_over_views(spark, views, MONTHLY_CATEGORY_SALES_SPARK_SQL), spark, "monthly_category_sales_sql")
     via_frames = agg.monthly_category_sales(gold.detail)
     differing = via_sql.exceptAll(via_frames).unionByName(via_frames.exceptAll(via_sql))
     bad = differing.limit(20).collect()

@@ -54,3 +54,10 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 def scan_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register the frames as temporary views under their names and run ``sql`` over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -110,3 +110,18 @@ def test_repeat_profile(spark):
                                "batch_seq int, k bigint, v string")
     r = profile.repeat_profile(df, "k", ["batch_seq"]).first()
     assert (r.rows, r.exact_repeats, r.null_keys, r.repeated_keys) == (6, 2, 2, 2)
+
+
+def test_layout_and_key_joins(spark):
+    from sluice.operators.joins import fk_orphans, fk_valid, sort_merge_join
+    from sluice.operators.layout import filter_nulls, limit_rows, rebalance
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k bigint, v string")
+    assert rebalance(df, 4).rdd.getNumPartitions() == 4
+    assert rebalance(df.repartition(4), 2, shuffle=False).rdd.getNumPartitions() == 2
+    assert rebalance(df.repartition(2), 8, shuffle=False).rdd.getNumPartitions() == 2
+    assert limit_rows(df, 0).count() == 0 and limit_rows(df, 0).columns == df.columns
+    assert [r.k for r in filter_nulls(df, ["v"], keep=True).collect()] == [2]
+    parents = spark.createDataFrame([(1,), (1,), (3,)], "k bigint")
+    assert sorted(r.k for r in fk_valid(df, parents, "k").collect()) == [1, 3]
+    assert [(r.k, r.reject_reason) for r in fk_orphans(df, parents, "k", "unknown").collect()] == [(2, "unknown")]
+    assert "SortMergeJoin" in sort_merge_join(df, parents.distinct(), "k")._jdf.queryExecution().executedPlan().toString()
