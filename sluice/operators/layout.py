@@ -33,6 +33,8 @@ def filter_nulls(df: DataFrame, cols: Sequence[str], keep: bool = False) -> Data
 
 def sort_rows(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFrame:
     """Multi-key sort; a key is a name (ascending) or (name, descending)."""
-    cols = [F.col(k).desc() if isinstance(k, tuple) and k[1] else F.col(k if isinstance(k, str) else k[0])
-            for k in keys]
+    cols = []
+    for k in keys:
+        name, descending = (k, False) if isinstance(k, str) else k
+        cols.append(F.col(name).desc() if descending else F.col(name).asc())
     return df.orderBy(*cols)

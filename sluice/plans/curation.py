@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.dedupe import first_per_key
-from sluice.operators.quality import REASON, clean, reject_columns, tag
+from sluice.operators.quality import REASON, clean, reject_columns, split_valid_rejected
 from sluice.retail import ENTITIES, Entity
 from sluice.session import fresh_dir
 from sluice.sources.files import scan_json, scan_parquet, write_json, write_parquet
@@ -78,9 +78,8 @@ class Curation:
         per entity, and return both as read back."""
         written = {}
         for e in ENTITIES:
-            t = self.tagged[e.name]
-            curated = t.filter(F.col(REASON).isNull()).select(*e.silver_columns)
-            rejected = t.filter(F.col(REASON).isNotNull()).select(*reject_columns(e))
+            curated, rejected = split_valid_rejected(self.tagged[e.name], e)
+            rejected = rejected.select(*reject_columns(e))
             write_parquet(curated, f"{out_dir}/curated/{e.name}")
             write_json(rejected, f"{out_dir}/rejects/{e.name}")
             written[e.name] = (scan_parquet(self.spark, f"{out_dir}/curated/{e.name}", curated.schema),

@@ -1,4 +1,4 @@
-"""Reference statements of the core queries in DuckDB SQL, over the raw tables registered as
+"""The core queries restated in DuckDB SQL, over the raw tables registered as
 views under their own names. They restate cleaning, the rules, the Silver fold and Gold in a
 different engine and are used to test the Spark jobs (DuckDB has no initcap and reads dates
 differently, so both are spelled out)."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import profile
-from sluice.operators.aggregates import row_counts
+from sluice.operators.aggregates import key_profile, row_counts
 from sluice.operators.quality import REASON, tag
 from sluice.plans.gold import joined_lines, monthly_category, sales_detail
 from sluice.plans.silver import SilverBuild
@@ -25,12 +25,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def distinct_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entity: raw rows, distinct non-null keys and rows with a null key."""
-    parts = []
-    for e in ENTITIES:
-        raw = read_table(spark, base_dir, e.raw_table).select(e.key)
-        parts.append(raw.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(e.key).alias("distinct_keys"),
-                             F.count_if(F.col(e.key).isNull()).alias("null_keys"))
-                     .select(F.lit(e.name).alias("entity"), "rows", "distinct_keys", "null_keys"))
+    parts = [key_profile(read_table(spark, base_dir, e.raw_table).select(e.key), e.key)
+             .select(F.lit(e.name).alias("entity"), "rows", "distinct_keys", "null_keys") for e in ENTITIES]
     return _union(parts)
 
 

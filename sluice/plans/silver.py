@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.operators import fold
 from sluice.operators.dedupe import newest_per_key
 from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
-from sluice.operators.quality import REASON, reject_columns, reject_view, tag, valid_rows
+from sluice.operators.quality import REASON, reason_counts, reject_columns, reject_view, tag, valid_rows
 from sluice.retail import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from sluice.session import fresh_dir
 from sluice.sources.files import write_parquet_and_read
@@ -190,10 +190,6 @@ class Layers:
         return out.select(*REJECT_COLUMNS)
 
 
-def silver_table(spark: SparkSession, base_dir: str, name: str, upto: int | None = None) -> DataFrame:
-    return SilverBuild(spark, base_dir, upto).table(name)
-
-
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return write_parquet_and_read(df, fresh_dir(spark, name))
 
@@ -228,8 +224,7 @@ def silver_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per entity and reject reason in the last load's rejects."""
-    rejects = SilverBuild(spark, base_dir).rejects()
-    return rejects.groupBy("entity", "reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    return reason_counts(SilverBuild(spark, base_dir).rejects())
 
 
 def customers_as_of(spark: SparkSession, base_dir: str, version: int = 13) -> DataFrame:

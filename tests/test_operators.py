@@ -125,3 +125,21 @@ def test_layout_and_key_joins(spark):
     assert sorted(r.k for r in fk_valid(df, parents, "k").collect()) == [1, 3]
     assert [(r.k, r.reject_reason) for r in fk_orphans(df, parents, "k", "unknown").collect()] == [(2, "unknown")]
     assert "SortMergeJoin" in sort_merge_join(df, parents.distinct(), "k")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_csv_scans_and_report_round_trip(spark, tmp_path):
+    from sluice.operators.layout import sort_rows
+    from sluice.sources.files import scan_csv_inferred, scan_csv_report, scan_csv_typed, write_csv_report
+    path = tmp_path / "orders.csv"
+    # Rows made up for the test; the second has a malformed number and an empty cell.
+    path.write_text("order_id,customer_id,order_date\n1,10,2025-01-02\nx,,2025-01-03\n")
+    typed = scan_csv_typed(spark, str(path), "order_id int, customer_id int, order_date string")
+    assert [tuple(r) for r in typed.collect()] == [(1, 10, "2025-01-02"), (None, None, "2025-01-03")]
+    inferred = scan_csv_inferred(spark, str(path))
+    assert dict(inferred.dtypes)["customer_id"] == "int"
+    out = str(tmp_path / "report")
+    report = sort_rows(typed.fillna(0, ["order_id"]), [("order_id", True)])
+    write_csv_report(report, out)
+    assert len([p for p in (tmp_path / "report").iterdir() if p.name.endswith(".csv")]) == 1
+    back = scan_csv_report(spark, out, report.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from sluice.plans import maintenance, profiling
 from sluice.plans.silver import SilverBuild
@@ -21,7 +20,6 @@ def test_customers_newest_valid(spark, tiny_dir):
     assert c[4].batch_seq == 1 and c[4].segment == "Corporate"     # bad newest row is ignored
     assert c[5].email == "di@mail.test\n"                          # '$' matches before a final line feed
     assert c[3].signup_date == dt.date(2025, 1, 1)
-    assert c[12].email == "ken2@mail.test" or c[12].email == "ken@mail.test"
     assert c[12].email == min("ken@mail.test", "ken2@mail.test")  # tie broken by column order
     assert 7 not in c and None not in c
 
