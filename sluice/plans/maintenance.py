@@ -160,3 +160,28 @@ def late_orders(spark: SparkSession, base_dir: str, min_days: int = 21) -> DataF
     out = silver.join(first, "order_id").join(manifest, "first_batch_seq")
     out = out.withColumn("days_late", F.datediff("delivered_on", "order_date"))
     return out.filter(F.col("days_late") > min_days).select("order_id", "order_date", "first_batch_seq", "days_late")
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer dimension history (type 2): every distinct version of each customer's business
+    values with the deliveries it was current for. ``valid_from_seq`` is the delivery whose row
+    started the version, ``valid_to_seq`` the last delivery it was current (null while current).
+    Filtering to valid_from_seq <= k and (valid_to_seq is null or >= k) gives Silver customers as
+    of delivery k, on business columns."""
+    build = SilverBuild(spark, base_dir)
+    versions = fold.versions(build.valid(CUSTOMERS), "customer_id", CUSTOMERS.silver_columns)
+    w = Window.partitionBy("customer_id").orderBy("batch_seq")
+    values = F.struct(*CUSTOMER_BUSINESS)
+    starts = versions.withColumn("__starts", ~F.coalesce(F.lag(values).over(w).eqNullSafe(values), F.lit(False)))
+    changes_only = starts.filter(F.col("__starts"))
+    out = changes_only.withColumn("valid_to_seq", F.lead("batch_seq").over(w) - 1)
+    return out.select("customer_id", *CUSTOMER_BUSINESS, F.col("batch_seq").alias("valid_from_seq"),
+                      F.col("valid_to_seq").cast("int"), F.col("valid_to_seq").isNull().alias("is_current"),
+                      "ingested_at", "source_file", "batch_id")
+
+
+def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completeness check: Silver orders after the last delivery that have no Silver order line,
+    with the delivery that wrote them (lines refused or never sent)."""
+    s = SilverBuild(spark, base_dir)
+    return s.orders.join(s.order_items.select("order_id"), "order_id", "left_anti").select(*s.orders.columns)

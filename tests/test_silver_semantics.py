@@ -113,3 +113,24 @@ def test_reject_cascade(spark, tiny_dir):
     got = {r.customer_id: (r.orders_rejected, r.items_rejected, r.customer_seen)
            for r in profiling.reject_cascade(spark, tiny_dir).collect()}
     assert got == {999: (2, 2, False)}
+
+
+def test_customer_history_equals_as_of(spark, tiny_dir):
+    history = maintenance.customer_history(spark, tiny_dir)
+    cols = ["customer_id", "customer_name", "email", "city", "state", "signup_date", "segment"]
+    for k in range(1, 6):
+        current = history.filter(f"valid_from_seq <= {k} and (valid_to_seq is null or valid_to_seq >= {k})")
+        want = SilverBuild(spark, tiny_dir, k).customers.select(*cols)
+        assert sorted(map(tuple, current.select(*cols).collect()), key=repr) == \
+            sorted(map(tuple, want.collect()), key=repr), k
+    one = [(r.valid_from_seq, r.valid_to_seq, r.is_current) for r in history.filter("customer_id = 1").orderBy("valid_from_seq").collect()]
+    assert one == [(1, 2, False), (3, None, True)]
+
+
+def test_orders_without_lines(spark, tiny_dir):
+    # Every Silver order of the hand-built deliveries has at least one accepted line.
+    assert maintenance.orders_without_lines(spark, tiny_dir).count() == 0
+    silver_ids = {r.order_id for r in SilverBuild(spark, tiny_dir, 1).orders.collect()}
+    at_one = SilverBuild(spark, tiny_dir, 1)
+    lines = {r.order_id for r in at_one.order_items.collect()}
+    assert silver_ids - lines == set()
