@@ -36,10 +36,15 @@ class GoldBuild:
         self.out = fresh_dir(spark, "gold")
 
     @cached_property
-    def detail(self) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """The Gold detail as a plan, for a job that aggregates it once."""
         s = self.silver
-        d = sales_detail(s.customers, s.products, s.orders, s.order_items, s.max_broadcast_rows, s.product_bound)
-        return write_parquet_and_read(d, f"{self.out}/gold_sales_detail")
+        return sales_detail(s.customers, s.products, s.orders, s.order_items, s.max_broadcast_rows, s.product_bound)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        """The Gold detail written as a table (for reuse and as the monthly aggregate's input)."""
+        return write_parquet_and_read(self.lines, f"{self.out}/gold_sales_detail")
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -62,7 +67,7 @@ def gold_monthly_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _kept(agg.monthly_category_sales(GoldBuild(spark, base_dir).detail), spark, "monthly_category_sales")
+    return _kept(agg.monthly_category_sales(GoldBuild(spark, base_dir).lines), spark, "monthly_category_sales")
 
 
 # The monthly category sales query in Spark SQL over the four Silver tables as named views.
@@ -110,48 +115,48 @@ def monthly_category_sales_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _kept(agg.customer_summary(GoldBuild(spark, base_dir).detail), spark, "customer_summary")
+    return _kept(agg.customer_summary(GoldBuild(spark, base_dir).lines), spark, "customer_summary")
 
 
 def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg.product_revenue(GoldBuild(spark, base_dir).detail)
+    return agg.product_revenue(GoldBuild(spark, base_dir).lines)
 
 
 def top_products_per_category(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """The n products with the highest net revenue per category (ties by product id)."""
-    revenue = agg.product_revenue(GoldBuild(spark, base_dir).detail)
+    revenue = agg.product_revenue(GoldBuild(spark, base_dir).lines)
     top = top_n_per_group(revenue, ["category"], [F.col("revenue").desc(), F.col("product_id").asc()], n,
                           "product_rank")
     return _kept(top, spark, "top_products_per_category")
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg.monthly_sales(GoldBuild(spark, base_dir).detail)
+    return agg.monthly_sales(GoldBuild(spark, base_dir).lines)
 
 
 def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-over-month growth of net sales against the previous month present."""
-    monthly = agg.monthly_sales(GoldBuild(spark, base_dir).detail)
+    monthly = agg.monthly_sales(GoldBuild(spark, base_dir).lines)
     out = growth_over_previous(monthly, "monthly_revenue", "order_month")
     return _kept(out.select("order_month", "monthly_revenue", "previous_month_sales", "monthly_growth"),
                  spark, "monthly_growth")
 
 
 def monthly_growth_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly = GoldBuild(spark, base_dir).monthly.select("category", "order_month", "net_sales")
+    monthly = monthly_category(GoldBuild(spark, base_dir).lines).select("category", "order_month", "net_sales")
     return growth_over_previous(monthly, "net_sales", "order_month", group=["category"])
 
 
 def monthly_segment_channel_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg.segment_channel_sales(GoldBuild(spark, base_dir).detail)
+    return agg.segment_channel_sales(GoldBuild(spark, base_dir).lines)
 
 
 def sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg.sales_totals(GoldBuild(spark, base_dir).detail)
+    return agg.sales_totals(GoldBuild(spark, base_dir).lines)
 
 
 def approx_monthly_category_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = agg.approx_monthly_category_orders(GoldBuild(spark, base_dir).detail)
+    out = agg.approx_monthly_category_orders(GoldBuild(spark, base_dir).lines)
     return out.select("order_month", "category", "approx_num_orders", "net_sales")
 
 
