@@ -89,6 +89,8 @@ class SilverBuild:
     # -- orders ---------------------------------------------------------------------------
     @cached_property
     def order_fold(self) -> DataFrame:
+        """Order versions with acceptance. Silver orders, the lines' acceptance spans, the
+        current candidates and the rejects all read it, so it is stored once."""
         versions = fold.versions(self.valid(ORDERS), ORDERS.key, ORDERS.silver_columns)
         return self._keep("order_fold", fold.fold_orders(versions, self.customer_from))
 
@@ -111,9 +113,9 @@ class SilverBuild:
 
     @cached_property
     def item_fold(self) -> DataFrame:
-        folded = fold.fold_items(self.item_versions, fold.order_acceptance_windows(self.order_fold),
-                                 self.small_products(self.product_from))
-        return self._keep("item_fold", folded)
+        """Line versions with their first accepted delivery (consumed once per job, so not stored)."""
+        return fold.fold_items(self.item_versions, fold.order_acceptance_windows(self.order_fold),
+                               self.small_products(self.product_from))
 
     def order_items_with_acceptance(self) -> DataFrame:
         return fold.silver_from_versions(self.item_fold, ORDER_ITEMS.key, ORDER_ITEMS.silver_columns,
