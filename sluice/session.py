@@ -7,6 +7,7 @@ sub-folder, so nothing is ever overwritten or removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,17 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_pa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; raises when the session names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session on this machine alone (master ``local[...]``) that names none gets a temporary
+    folder; on a cluster that would scatter tables over the executors' disks, so it raises."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; sluice needs a shared folder for its tables")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; sluice needs a shared folder for its tables")
+        root = tempfile.mkdtemp(prefix="sluice-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
