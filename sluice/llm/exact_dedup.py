@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import read_table, stored
+from sluice.llm.tables import KeyFilter, read_table, stored
 
 PREFIX_CHARS = 128
-SLOT_BITS = 24  # 2^24 bits in 64-bit words: at most 262,144 rows of 16 bytes to broadcast
 
 
 def normalised(text: Column) -> Column:
@@ -43,23 +42,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = keyed.withColumns({"_length": F.length("_text"),
                                "_prefix": F.xxhash64(F.length("_text"), F.substring("_text", 1, PREFIX_CHARS))})
 
-    def slot(key: str) -> Column:
-        return F.pmod(F.col(key), F.lit(1 << SLOT_BITS))
-
-    def bit(key: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col(key), F.lit(64)).cast("int"))
-
     narrow = keyed.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
     narrow = stored(narrow, "prefix-counts")
     lengths = narrow.groupBy("_length").agg(F.sum("_n").alias("_same_length")).filter("_same_length > 1")
     shared = narrow.join(lengths, "_length", "left_semi").filter("_n > 1")
-    words = shared.groupBy(F.floor(slot("_prefix") / 64).alias("_word")).agg(F.bit_or(bit("_prefix")).alias("_bits"))
-
-    hashed = (keyed.withColumn("_word", F.floor(slot("_prefix") / 64))
-              .join(F.broadcast(words), "_word", "left")
-              .withColumn("_full", F.when(F.col("_bits").bitwiseAND(bit("_prefix")) != 0,
-                                          F.unhex(F.sha2(F.encode("_text", "UTF-8"), 256))))
-              .drop("_text", "_word", "_bits", "_length", "_prefix")
+    hashed = (KeyFilter(shared, "_prefix").flag(keyed, "_prefix", "_shared")
+              .withColumn("_full", F.when(F.col("_shared"), F.unhex(F.sha2(F.encode("_text", "UTF-8"), 256))))
+              .drop("_text", "_shared", "_length", "_prefix")
               .withColumn("_row", F.monotonically_increasing_id()))
     hashed = stored(hashed, "text-hashes")
 

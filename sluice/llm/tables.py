@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.session import fresh_dir
 
+SLOT_BITS = 24
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -17,3 +20,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class KeyFilter:
+    """A bit table of fixed size over the 64-bit integer keys of a column, to skip rows that can't
+    have one of the keys before they are shuffled or parsed. At most 2^24 bits, so at most 262,144
+    rows of two longs are broadcast, however many keys there are. It never misses a key; with very
+    many keys it lets more other rows pass, so follow it by an exact join where that matters."""
+
+    def __init__(self, keys: DataFrame, key: str):
+        self.words = (keys.groupBy(self._word(key).alias("_word"))
+                      .agg(F.bit_or(self._bit(key)).alias("_bits")))
+
+    @staticmethod
+    def _slot(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 << SLOT_BITS))
+
+    def _word(self, key: str) -> Column:
+        return F.floor(self._slot(key) / 64)
+
+    def _bit(self, key: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(self._slot(key), F.lit(64)).cast("int"))
+
+    def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """``rows`` with a boolean column that is true wherever ``key`` may be one of the keys."""
+        joined = rows.withColumn("_word", self._word(key)).join(F.broadcast(self.words), "_word", "left")
+        return joined.withColumn(name, F.coalesce(F.col("_bits").bitwiseAND(self._bit(key)) != 0, F.lit(False))).drop("_word", "_bits")
