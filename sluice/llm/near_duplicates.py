@@ -12,9 +12,10 @@ whole segments. That gives short signatures to join on:
 * A set whose shingles fill too few segments for that rule also signs larger segments with one
   shingle left out each, which meet the same segment with one shingle more.
 
-Identical sets are one node. Sets with a common signature are compared exactly: first each with
-the smallest of its signature's group, and then only pairs that are not yet in one component, so
-that a large group of near copies costs about one comparison each.
+Identical sets are one node. Sets with a common signature are compared: first each with the smallest
+of its signature's group, and then only pairs that are not yet in one component, so that a large
+group of near copies costs about one comparison each. Most unrelated pairs already differ too much
+in a quarter of their shingles, which is kept in short form; the rest are compared in full.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ from sluice.llm.tables import KeyFilter, read_table, stored
 from sluice.llm.word_hashes import mixed, windows, words_of
 
 # A shingle is frequent when at least this share of a batch's rows, and this many, contain it.
-FREQUENT_SHARE, FREQUENT_ROWS = 0.005, 8
+FREQUENT_SHARE, FREQUENT_ROWS = 0.0005, 3
+# Segments per band: a full band has this many shingles for each.
+SEGMENT_SHINGLES = 2.6
 SIGNATURES_PER_BUCKET = 2_000_000
+# Sets of a signature are compared pair by pair up to the first number, in blocks of the second beyond.
+PAIRED_SETS, BLOCK_SETS = 50, 1000
 U = np.uint64
 
 
@@ -70,6 +75,15 @@ def band(size: int) -> int:
     return (size - 1).bit_length() - 1
 
 
+def segment_of(shingles: np.ndarray, segments: int) -> np.ndarray:
+    return ((shingles >> U(32)) * U(segments)) >> U(32)
+
+
+def sample(shingles: np.ndarray) -> np.ndarray:
+    """The lowest quarter of the universe, in 32 bits. Two sets differ here at most as much as in full."""
+    return np.unique((shingles[:np.searchsorted(shingles, U(1 << 62))] >> U(30)).astype(np.uint32))
+
+
 def signatures(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Signatures of one sorted set, such that any two different sets with a similarity of at least
     0.8 have one in common. Sets of up to three shingles have no such partner."""
@@ -84,7 +98,7 @@ def signatures(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) ->
     spread = mixed(shingles)
     out = []
     for k in range(band(-(-size * 4 // 5)), band(size * 5 // 4) + 1):
-        segment = shingles >> U(64 - k)  # 2^k segments; the set is sorted, so each is one run
+        segment = segment_of(shingles, int((2 << k) / SEGMENT_SHINGLES))  # the set is sorted, so each is one run
         first = np.flatnonzero(np.diff(segment, prepend=~segment[:1]))
         seed = U((k + 1) << 40)
         signed = mixed(np.add.reduceat(spread, first) ^ mixed(segment[first] + seed))
@@ -103,7 +117,7 @@ def _with_one_left_out(shingles: np.ndarray, spread: np.ndarray, k: int) -> np.n
     """Sets that sign for band k differ from each other in at most 2^(k+1) / 4 shingles, so of half
     as many segments plus one, one differs in a single shingle at most."""
     segments = (1 << k) // 4 + 1
-    segment = ((shingles >> U(32)) * U(segments)) >> U(32)
+    segment = segment_of(shingles, segments)
     names = mixed(np.arange(segments, dtype=U) + U((k + 1) << 50))
     total = np.zeros(segments, U)
     np.add.at(total, segment.astype(np.int64), spread)
@@ -112,26 +126,27 @@ def _with_one_left_out(shingles: np.ndarray, spread: np.ndarray, k: int) -> np.n
 
 
 def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each row's id, set size, a hash of its set, and the signatures. A set seen before in the same
-    task has none again, so many copies of a text don't repeat its signatures."""
+    """Each row's id, set size, a hash of its set, the signatures and the sample. A set seen before in
+    the same task has neither again, so that many copies of a text don't repeat them."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text_col))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, names, signed = [], [], []
+            sizes, names, signed, samples = [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 name = set_name(s)
                 sizes.append(len(s)), names.append(name)
                 signed.append(None if name in seen else signatures(s, frequent.value).tobytes())
+                samples.append(None if name in seen else sample(s).tobytes())
                 seen.add(name)
             if len(seen) > 1_000_000:
                 seen.clear()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(signed, pa.binary())],
-                                             names=["id", "n_shingles", "shingle_set", "signatures"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(signed, pa.binary()),
+                                              pa.array(samples, pa.binary())], names=["id", "n_shingles", "shingle_set", "signatures", "sample"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(sign, f"id {kind}, n_shingles long, shingle_set long, signatures binary")
+    return docs.select(id_col, text_col).mapInArrow(sign, f"id {kind}, n_shingles long, shingle_set long, signatures binary, sample binary")
 
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:
@@ -167,48 +182,95 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(meet, "signature long, hub long, other long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have a similarity of at least 0.8."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close(pairs: DataFrame, sets: DataFrame, shingles: str, exact: bool) -> DataFrame:
+    """The pairs (``a``, ``b``) that are linked by their ``shingles`` in ``sets``, or may be when these are samples."""
+    kind = U if exact else np.uint32
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, U), np.frombuffer(y, U)
-                common = len(np.intersect1d(x, y, assume_unique=True)) if 5 * min(len(x), len(y)) >= 4 * max(len(x), len(y)) else 0
-                ok.append(100 * common >= 80 * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(ok, pa.bool_()))
+            for x, y, size in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "size"))):
+                x, y = np.frombuffer(x, kind), np.frombuffer(y, kind)
+                differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+                ok.append(9 * differ <= size)  # the same as a similarity of at least 0.8
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    left = sets.select(F.col("shingle_set").alias("a"), F.col("n_shingles").alias("m"), F.col(shingles).alias("x"))
+    right = sets.select(F.col("shingle_set").alias("b"), F.col("n_shingles").alias("n"), F.col(shingles).alias("y"))
+    rows = pairs.join(left, "a").join(right, "b").filter("5 * least(m, n) >= 4 * greatest(m, n)")
+    return rows.select("a", "b", (F.col("m") + F.col("n")).alias("size"), "x", "y").mapInArrow(compare, "a long, b long")
 
-    left = sets.select(F.col("shingle_set").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("shingle_set").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``nodes`` whose sets have a similarity of at least 0.8."""
+    maybe = stored(_close(pairs, nodes, "sample", exact=False), "similar-samples")
+    used = maybe.select(F.col("a").alias("shingle_set")).union(maybe.select("b")).distinct()
+    wanted = nodes.join(used, "shingle_set", "left_semi").select(F.col("id").alias(id_col))
+    return stored(_close(maybe, stored(_sets(docs, wanted, id_col, text_col), "shingle-sets"), "shingles", exact=True), "links")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(``shingle_set``, ``shingles``) of the rows whose ids are in ``wanted``, each set once."""
+    """(``shingle_set``, ``n_shingles``, ``shingles``) of the rows whose ids are in ``wanted``, each set once."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             names=["shingle_set", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["shingle_set", "n_shingles", "shingles"])
 
     rows = KeyFilter(wanted, id_col).flag(docs.select(id_col, text_col), id_col, "_wanted")
-    return rows.filter("_wanted").select(text_col).mapInArrow(build, "shingle_set long, shingles binary").dropDuplicates(["shingle_set"])
+    return rows.filter("_wanted").select(text_col).mapInArrow(build, "shingle_set long, n_shingles long, shingles binary").dropDuplicates(["shingle_set"])
 
 
-def _pairs_between(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs of sets that share a signature but no component yet. Members meet the other components
-    of their signature first, so pairs within a component are never formed."""
+def _open_signatures(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(``signature``, ``node``, ``component``, ``members``) of signatures whose sets, three or more,
+    are not all in one component yet. With two sets the only pair has been compared."""
     members = shared.select("signature", F.col("other").alias("node")).union(
         shared.select("signature", F.col("hub").alias("node")).distinct()).join(grouped, "node")
-    parts = members.select("signature", "component").distinct()
-    split = parts.groupBy("signature").count().filter("count > 1").select("signature")
-    larger = shared.groupBy("signature").count().filter("count > 1").select("signature")
-    members = stored(members.join(split, "signature", "left_semi").join(larger, "signature", "left_semi"), "open-signatures")
+    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(sizes.filter("members > 2 and low < high").drop("low", "high"), "signature")
+
+
+def _pairs_between(members: DataFrame) -> DataFrame:
+    """Pairs of sets of one signature and different components. Sets meet the other components first,
+    so pairs within a component are never formed."""
     others = members.select("signature", F.col("component").alias("other")).distinct()
     facing = members.join(others, "signature").filter("component < other").select("signature", F.col("node").alias("a"), F.col("other").alias("component"))
     return facing.join(members, ["signature", "component"]).select("a", F.col("node").alias("b")).distinct()
 
 
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Links between components within signatures of many sets. Their sets are dealt into blocks, each
+    two blocks meet in one task, and only links that join two components come out."""
+    wanted = nodes.join(members.select(F.col("node").alias("shingle_set")).distinct(), "shingle_set", "left_semi")
+    sets = _sets(docs, wanted.select(F.col("id").alias(id_col)), id_col, text_col)
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
+        "facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("signature", F.least("own", "facing").alias("i"), F.greatest("own", "facing").alias("j"), "node", "component")
+    dealt = dealt.join(sets.select(F.col("shingle_set").alias("node"), "shingles"), "node")
+    return dealt.groupBy("signature", "i", "j").applyInArrow(_join_components, "a long, b long")
+
+
+def _join_components(block: pa.Table) -> pa.Table:
+    node, component = block["node"].to_numpy(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+    sets = [np.frombuffer(b, U) for b in block["shingles"].to_pylist()]
+    size = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(sets)), size)[np.argsort(codes, kind="stable")]
+    having = np.split(owners, np.cumsum(np.bincount(codes))[:-1])  # for each shingle the sets that have it
+    codes = np.split(codes, np.cumsum(size)[:-1])
+    links = []
+    largest = np.bincount(component).argmax()
+    for u in np.flatnonzero(component != largest):  # links within the rest, and from the rest to the largest
+        common = np.bincount(np.concatenate([having[c] for c in codes[u]]), minlength=len(sets))
+        total = size + size[u]
+        for v in np.flatnonzero(9 * (total - 2 * common) <= total):
+            if component[v] != component[u]:
+                links.append((node[u], node[v]))
+                component[component == component[v]] = component[u]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to.
@@ -219,17 +281,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Other columns are ignored."""
     signed = stored(_signed(docs, id_col, text_col), "signatures")
     shared = stored(_shared_signatures(signed), "shared-signatures")
-    nodes = shared.select(F.col("hub").alias("shingle_set")).union(shared.select("other")).distinct()
-    wanted = signed.join(nodes, "shingle_set").groupBy("shingle_set").agg(F.min("id").alias(id_col))  # one row for each set
-    sets = stored(_sets(docs, wanted, id_col, text_col), "shingle-sets")
+    used = shared.select(F.col("hub").alias("shingle_set")).union(shared.select("other")).distinct()
+    nodes = signed.join(used, "shingle_set", "left_semi").groupBy("shingle_set", "n_shingles").agg(
+        F.min("id").alias("id"), F.first("sample", ignorenulls=True).alias("sample"))
+    nodes = stored(nodes, "shingle-samples")
 
     # Every set with a common signature is a node of the graph, also if nothing is linked with it.
     alone = nodes.select(F.col("shingle_set").alias("a"), F.col("shingle_set").alias("b"))
-    first = stored(_linked(shared.select(F.col("hub").alias("a"), F.col("other").alias("b")).distinct(), sets), "links")
-    between = _pairs_between(shared, components(first.union(alone)))
-    grouped = components(first.union(_linked(between, sets)))
+    first = _linked(shared.select(F.col("hub").alias("a"), F.col("other").alias("b")).distinct(), nodes, docs, id_col, text_col)
+    members = stored(_open_signatures(shared, components(first.union(alone))), "open-signatures")
+    between = _linked(_pairs_between(members.filter(F.col("members") <= PAIRED_SETS)), nodes, docs, id_col, text_col)
+    blocks = _linked_in_blocks(members.filter(F.col("members") > PAIRED_SETS), docs, nodes, id_col, text_col)
+    grouped = components(first.union(alone).union(between).union(blocks))
 
-    rows = signed.drop("signatures").join(grouped.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
+    rows = signed.drop("signatures", "sample").join(grouped.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
     rows = stored(rows.select("id", "n_shingles", F.coalesce("component", "shingle_set").alias("component")), "components")
     smallest = stored(rows.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id")), "component-ids")
     linked = rows.filter("n_shingles > 0").join(smallest, "component").select(F.col("id").alias(id_col), "n_shingles", "component_id")

@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from sluice.llm import near_duplicates
 from sluice.llm.components import components
 from sluice.llm.near_duplicates import document_groups, near_duplicate_groups, signatures
 from sluice.llm.word_hashes import mixed, words_of
@@ -55,7 +57,10 @@ def test_linked_sets_share_a_signature():
                 assert np.intersect1d(signatures(a, frequent), signatures(b, frequent)).size, (size, cut, new)
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("paired, block", [(50, 1000), (2, 5)])
+def test_groups_match_brute_force(spark, monkeypatch, paired, block):
+    monkeypatch.setattr(near_duplicates, "PAIRED_SETS", paired)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(3000)]
     passage = rng.choices(vocabulary, k=40)  # many rows share it without being near copies
