@@ -5,9 +5,9 @@ from every document of the corpus, the target from documents that are labelled a
 score is the difference of its mean losses per token, so what is hard for both models, such as rare
 words, cancels out. Low scores are close to the target.
 
-Bigrams are counted in a table of fixed size by hash; both models use the same cells. Each task sums
-up its own documents first, so the counts sent grow with the number of tasks, and the models every
-task needs for scoring have the same size for any corpus.
+Bigrams are counted by hash in a table of cells that both models share. A larger corpus has more
+different bigrams, so the table grows with the number of documents, up to a size that every task can
+hold. Each task sums up its own documents before anything is sent.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from sluice.llm.packing import byte_encoding
 from sluice.llm.tables import read_table
 
-CELL_BITS = 21
+CELLS_PER_DOCUMENT = 8
+MIN_CELL_BITS, MAX_CELL_BITS = 16, 22  # at most 2^22 cells of two 8-byte counts are broadcast
 BLOCK = 1 << 16  # cells that travel in one row
 BIGRAM_WEIGHT = 0.7
 # Labelled documents that the target model learns from, at most; their ids are broadcast.
@@ -37,10 +38,15 @@ class Counts(NamedTuple):
     cells: np.ndarray
 
 
-def bigram_cells(tokens: np.ndarray) -> np.ndarray:
-    """The cell of each token after the one before it."""
+def cell_bits(documents: int) -> int:
+    """The table has 2 to the power of this many cells."""
+    return min(MAX_CELL_BITS, max(MIN_CELL_BITS, (documents * CELLS_PER_DOCUMENT).bit_length()))
+
+
+def bigram_cells(tokens: np.ndarray, cells: int) -> np.ndarray:
+    """The cell, of a power of two, of each token after the one before it."""
     pairs = tokens[:-1].astype(np.uint64) << np.uint64(32) | tokens[1:].astype(np.uint64)
-    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - cells.bit_length())).astype(np.int64)
 
 
 def _sequence(encoding, text: str | None) -> np.ndarray:
@@ -51,7 +57,8 @@ def _sequence(encoding, text: str | None) -> np.ndarray:
 def model_counts(docs: DataFrame, target_col: str, tokenizer_path: str, text_col: str = "text") -> Counts:
     """Counts over all rows, and over those where ``target_col`` is true."""
     size = byte_encoding(tokenizer_path).n_vocab + 1
-    blocks = -(-(size + (1 << CELL_BITS)) // BLOCK)
+    cells = 1 << cell_bits(docs.count())
+    blocks = -(-(size + cells) // BLOCK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(tokenizer_path)
@@ -61,7 +68,7 @@ def model_counts(docs: DataFrame, target_col: str, tokenizer_path: str, text_col
                 texts = batch.column(0).filter(pa.array([bool(t) == target for t in batch.column(1).to_pylist()], pa.bool_()))
                 for text in texts:
                     tokens = _sequence(encoding, text.as_py())
-                    np.add.at(total[int(target)], np.concatenate((tokens[1:], size + bigram_cells(tokens))).astype(np.int64), 1)
+                    np.add.at(total[int(target)], np.concatenate((tokens[1:], size + bigram_cells(tokens, cells))).astype(np.int64), 1)
         total[0] += total[1]
         for b in range(blocks):
             part = total[:, b * BLOCK:(b + 1) * BLOCK]
@@ -76,13 +83,13 @@ def model_counts(docs: DataFrame, target_col: str, tokenizer_path: str, text_col
     total = np.zeros((2, blocks * BLOCK), np.int64)
     for row in docs.select(text_col, target_col).mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toLocalIterator():
         total[:, row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.int64).reshape(2, BLOCK)
-    return Counts(total[:, :size], total[:, size:size + (1 << CELL_BITS)])
+    return Counts(total[:, :size], total[:, size:size + cells])
 
 
 def losses(counts: Counts, tokens: np.ndarray) -> tuple[float, float]:
     """Mean loss per token in bits under the background and the target model: bigram shares mixed with
     token shares, where every token counts once more than it was seen."""
-    seen, followed = counts.tokens[:, tokens[1:]], counts.cells[:, bigram_cells(tokens)]
+    seen, followed = counts.tokens[:, tokens[1:]], counts.cells[:, bigram_cells(tokens, counts.cells.shape[1])]
     before = counts.tokens[:, tokens[:-1]]
     total = counts.tokens.sum(1, keepdims=True) + counts.tokens.shape[1]
     p = BIGRAM_WEIGHT * np.minimum(followed / np.maximum(before, 1), 1) + (1 - BIGRAM_WEIGHT) * (seen + 1) / total

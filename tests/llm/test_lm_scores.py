@@ -16,7 +16,7 @@ def test_counts_and_scores(spark, tokenizer_dir):
     for row, texts in enumerate(([r[1] or "" for r in rows], [r[1] or "" for r in rows if r[2]])):
         tokens = [np.array([encoding.n_vocab, *encoding.encode_ordinary(t)], np.uint32) for t in texts]
         assert np.array_equal(counts.tokens[row], np.bincount(np.concatenate([t[1:] for t in tokens]), minlength=encoding.n_vocab + 1))
-        assert np.array_equal(counts.cells[row], np.bincount(np.concatenate([bigram_cells(t) for t in tokens]), minlength=counts.cells.shape[1]))
+        assert np.array_equal(counts.cells[row], np.bincount(np.concatenate([bigram_cells(t, counts.cells.shape[1]) for t in tokens]), minlength=counts.cells.shape[1]))
     got = {r.doc_id: r for r in score_documents(docs, counts, path).collect()}
     assert len(got) == 22 and got[0].score < 0 < got[10].score
     assert got[20].score is None and got[21].n_tokens == 0
