@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sluice.llm.tables import read_table
+from sluice.llm.tables import parts, read_table
 from sluice.llm.word_hashes import SHINGLE_WORDS, Words, windows, words_of
 
 MIN_SHARE = 0.8
@@ -164,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         index = docs.sparkSession.sparkContext.broadcast(benchmark_index([r[0] for r in part], [r[1] for r in part]))
 
         def find(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in parts(batches):
                 rows = list(leaks_in(batch.column(1), index.value))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())),

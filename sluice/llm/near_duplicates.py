@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
-from sluice.llm.tables import KeyFilter, read_table, stored
+from sluice.llm.tables import KeyFilter, parts, read_table, stored
 from sluice.llm.word_hashes import mixed, windows, words_of
 
 # A shingle is frequent when at least this share of a batch's rows, and this many, contain it.
@@ -59,7 +59,7 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.nd
     size divided by FREQUENT_SHARE bounds their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
+            sets = [s for part in parts([batch]) for s in shingle_sets(part.column(0))]
             found, n = np.unique(np.concatenate(sets), return_counts=True)
             often = n >= max(FREQUENT_ROWS, FREQUENT_SHARE * len(sets))
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
@@ -132,7 +132,7 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in parts(batches):
             sizes, names, signed, samples = [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 name = set_name(s)
@@ -187,7 +187,7 @@ def _close(pairs: DataFrame, sets: DataFrame, shingles: str, exact: bool) -> Dat
     kind = U if exact else np.uint32
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             ok = []
             for x, y, size in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "size"))):
                 x, y = np.frombuffer(x, kind), np.frombuffer(y, kind)
@@ -212,7 +212,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, te
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(``shingle_set``, ``n_shingles``, ``shingles``) of the rows whose ids are in ``wanted``, each set once."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = list(shingle_sets(batch.column(0)))
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["shingle_set", "n_shingles", "shingles"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import fresh_dir
 
 SLOT_BITS = 24
+PART_BYTES = 8_000_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -22,6 +26,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of about PART_BYTES, to bound a task's working memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART_BYTES // max(PART_BYTES, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 class KeyFilter:
     """A bit table of fixed size over the 64-bit integer keys of a column, to skip rows that can't
     have one of the keys before they are shuffled or parsed. At most 2^24 bits, so at most 262,144
