@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import month_key
@@ -101,16 +101,18 @@ GROUP BY order_month, category
 
 def monthly_category_sales_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly category sales query posed in SQL over the Silver tables registered as named
-    views; it is compared with the DataFrame result and any differing row is reported."""
+    views; it is compared with the DataFrame result. Differing rows are written to a table, which the
+    error names."""
     gold = GoldBuild(spark, base_dir)
     s = gold.silver
     views = {f"silver_{name}": s.table(name) for name in ("customers", "products", "orders", "order_items")}
     via_sql = _kept(sql_over_views(spark, views, MONTHLY_CATEGORY_SALES_SPARK_SQL), spark, "monthly_category_sales_sql")
     via_frames = agg.monthly_category_sales(gold.detail)
     differing = via_sql.exceptAll(via_frames).unionByName(via_frames.exceptAll(via_sql))
-    bad = differing.limit(20).collect()
-    if bad:
-        raise AssertionError(f"SQL and DataFrame results differ, e.g. {bad}")
+    path = fresh_dir(spark, "monthly_category_sales_differences")
+    n = write_parquet_and_read(differing, path).count()
+    if n:
+        raise AssertionError(f"SQL and DataFrame results differ in {n} rows, written to {path}")
     return via_sql
 
 
@@ -181,10 +183,10 @@ def recent_web_mobile_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Select recent Web and Mobile orders, write them, read them back and check the count."""
     selection = select_recent_orders(SilverBuild(spark, base_dir).orders)
     path = fresh_dir(spark, "recent_web_mobile_orders")
-    written = write_parquet_and_read(selection, path)
-    expected = spark.read.parquet(path).count()
-    if written.count() != expected:
-        raise AssertionError("read-back row count differs from the written selection")
+    selected = Observation("selection")
+    written = write_parquet_and_read(selection.observe(selected, F.count(F.lit(1)).alias("rows")), path)
+    if written.count() != selected.get["rows"]:
+        raise AssertionError("read-back row count differs from the selection's")
     return written
 
 

@@ -19,7 +19,7 @@ def _date(x: str) -> str:
 
 
 # The e-mail rule; '$' also matches before one final line terminator, as in Java.
-EMAIL_RULE = r"regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}(\r\n|\n|\r)?$')"
+EMAIL_RULE = r"regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\n?$')"
 
 CUSTOMER_COLS = "customer_id, customer_name, email, city, state, signup_date, segment"
 PRODUCT_COLS = "product_id, product_name, category, brand, cost_price, list_price"

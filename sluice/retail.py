@@ -19,8 +19,8 @@ from sluice.functions.text import lower_trimmed, normalize_status, title_words,
 # Lineage columns every Bronze and Silver row carries, after the business columns.
 LINEAGE = ("batch_seq", "ingested_at", "source_file", "batch_id")
 
-# E-mail pattern applied after lower-casing (Java regex: '$' also matches before a final line feed).
-EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"
+# E-mail pattern applied after lower-casing; one final line feed is let pass, no other line end.
+EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\n?\z"
 
 # Values each categorical column is expected to take in clean data.
 LISTED_VALUES = {

@@ -93,3 +93,15 @@ def test_foreign_key_reasons(spark, tiny_dir):
     assert ("order_items", 10301, "unknown_order_id") in got
     assert ("order_items", 10003, "unknown_product_id") in got
     assert ("order_items", 10401, "unknown_order_id") in got      # its order's candidate is refused
+
+
+def test_dates_need_a_plain_year_of_four_digits(spark):
+    texts = ["2026-01-02", " 2026-1-2T9", "2026", "2026-03", "+2026-01-01", "02026-01-01", "-2026-01-01", "12026-01-01", "2026 "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d and r.d.isoformat() for r in df.select("i", read_date("t").alias("d")).orderBy("i").collect()]
+    assert got == ["2026-01-02", "2026-01-02", "2026-01-01", "2026-03-01", None, None, None, None, "2026-01-01"]
+
+
+def test_only_one_final_line_feed_passes_in_an_email(spark):
+    df = spark.createDataFrame([("a@b.co",), ("a@b.co\n",), ("a@b.co\r",), ("a@b.co\r\n",), ("a@b.co\n\n",)], "e string")
+    assert [r[0] for r in df.select(F.col("e").rlike(EMAIL_PATTERN)).collect()] == [True, True, False, False, False]
