@@ -60,9 +60,13 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for part in parts([batch]) for s in shingle_sets(part.column(0))]
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= max(FREQUENT_ROWS, FREQUENT_SHARE * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
+            starts = [0] * len(sets)
+            for k in range(1, 17):  # a sixteenth of the universe at a time takes little memory
+                ends = [len(s) if k == 16 else int(np.searchsorted(s, U(k << 60))) for s in sets]
+                found, n = np.unique(np.concatenate([s[a:b] for s, a, b in zip(sets, starts, ends)]), return_counts=True)
+                often = n >= max(FREQUENT_ROWS, FREQUENT_SHARE * len(sets))
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
+                starts = ends
 
     rows = docs.select(text_col).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
     found, n = (rows.column(c).to_numpy() for c in ("shingle", "n"))
@@ -156,10 +160,10 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
     bits = max(6, int(total // SIGNATURES_PER_BUCKET).bit_length())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.frombuffer(b, U) for b in batch.column(1).to_pylist()]
-            values = np.concatenate(parts) if parts else np.zeros(0, U)
-            owner = np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts])
+        for batch in parts(batches):
+            signed = [np.frombuffer(b, U) for b in batch.column(1).to_pylist()]
+            values = np.concatenate(signed)
+            owner = np.repeat(batch.column(0).to_numpy(), [len(s) for s in signed])
             order = np.argsort(values)
             values, owner = values[order], owner[order]
             cuts = np.searchsorted(values >> U(64 - bits), np.arange((1 << bits) + 1, dtype=U))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluice.session import fresh_dir
 
 SLOT_BITS = 24
-PART_BYTES = 8_000_000
+PART_BYTES = 3_000_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
