@@ -36,8 +36,10 @@ FREQUENT_SHARE, FREQUENT_ROWS = 0.0005, 3
 # Segments per band: a full band has this many shingles for each.
 SEGMENT_SHINGLES = 2.6
 SIGNATURES_PER_BUCKET = 2_000_000
-# Sets of a signature are compared pair by pair up to the first number, in blocks of the second beyond.
+# Sets of a signature are compared pair by pair up to the first number, beyond it in blocks of about
+# the second, and of fewer when they are long, so that a block has about BLOCK_SHINGLES in all.
 PAIRED_SETS, BLOCK_SETS = 50, 1000
+BLOCK_SHINGLES = 400_000
 U = np.uint64
 
 
@@ -225,13 +227,16 @@ def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> Dat
     return rows.filter("_wanted").select(text_col).mapInArrow(build, "shingle_set long, n_shingles long, shingles binary").dropDuplicates(["shingle_set"])
 
 
-def _open_signatures(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """(``signature``, ``node``, ``component``, ``members``) of signatures whose sets, three or more,
-    are not all in one component yet. With two sets the only pair has been compared."""
+def _open_signatures(shared: DataFrame, grouped: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(``signature``, ``node``, ``component``, ``members``, ``shingles``) of signatures whose sets,
+    three or more with so many shingles in all, are not all in one component yet. With two sets the
+    only pair has been compared."""
     members = shared.select("signature", F.col("other").alias("node")).union(
-        shared.select("signature", F.col("hub").alias("node")).distinct()).join(grouped, "node")
-    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(sizes.filter("members > 2 and low < high").drop("low", "high"), "signature")
+        shared.select("signature", F.col("hub").alias("node")).distinct()).join(grouped, "node").join(
+        nodes.select(F.col("shingle_set").alias("node"), "n_shingles"), "node")
+    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles"),
+                                             F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.drop("n_shingles").join(sizes.filter("members > 2 and low < high").drop("low", "high"), "signature")
 
 
 def _pairs_between(members: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, nodes: DataFrame, id_
     two blocks meet in one task, and only links that join two components come out."""
     wanted = nodes.join(members.select(F.col("node").alias("shingle_set")).distinct(), "shingle_set", "left_semi")
     sets = _sets(docs, wanted.select(F.col("id").alias(id_col)), id_col, text_col)
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
         "facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("signature", F.least("own", "facing").alias("i"), F.greatest("own", "facing").alias("j"), "node", "component")
@@ -256,17 +261,28 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, nodes: DataFrame, id_
 
 
 def _join_components(block: pa.Table) -> pa.Table:
+    """Links (``a``, ``b``) that join the components of a block's sets. An index lists for each shingle the
+    sets that have it, in flat arrays, so the memory taken is a small multiple of the block's size."""
     node, component = block["node"].to_numpy(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
     sets = [np.frombuffer(b, U) for b in block["shingles"].to_pylist()]
     size = np.array([len(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owners = np.repeat(np.arange(len(sets)), size)[np.argsort(codes, kind="stable")]
-    having = np.split(owners, np.cumsum(np.bincount(codes))[:-1])  # for each shingle the sets that have it
-    codes = np.split(codes, np.cumsum(size)[:-1])
+    ends = np.cumsum(size)
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable").astype(np.int32)
+    shingles = shingles[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), size)[order]
+    fresh = np.append(True, shingles[1:] != shingles[:-1])
+    first = np.flatnonzero(fresh).astype(np.int32)  # where a shingle's owners start
+    having = np.diff(first, append=np.int32(len(owners)))
+    codes = np.empty(len(owners), np.int32)
+    codes[order] = np.cumsum(fresh, dtype=np.int32) - 1
     links = []
     largest = np.bincount(component).argmax()
     for u in np.flatnonzero(component != largest):  # links within the rest, and from the rest to the largest
-        common = np.bincount(np.concatenate([having[c] for c in codes[u]]), minlength=len(sets))
+        own = codes[ends[u] - size[u]:ends[u]]
+        runs = np.cumsum(having[own])
+        at = np.repeat(first[own] - runs + having[own], having[own]) + np.arange(runs[-1])
+        common = np.bincount(owners[at], minlength=len(sets))
         total = size + size[u]
         for v in np.flatnonzero(9 * (total - 2 * common) <= total):
             if component[v] != component[u]:
@@ -293,7 +309,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Every set with a common signature is a node of the graph, also if nothing is linked with it.
     alone = nodes.select(F.col("shingle_set").alias("a"), F.col("shingle_set").alias("b"))
     first = _linked(shared.select(F.col("hub").alias("a"), F.col("other").alias("b")).distinct(), nodes, docs, id_col, text_col)
-    members = stored(_open_signatures(shared, components(first.union(alone))), "open-signatures")
+    members = stored(_open_signatures(shared, components(first.union(alone)), nodes), "open-signatures")
     between = _linked(_pairs_between(members.filter(F.col("members") <= PAIRED_SETS)), nodes, docs, id_col, text_col)
     blocks = _linked_in_blocks(members.filter(F.col("members") > PAIRED_SETS), docs, nodes, id_col, text_col)
     grouped = components(first.union(alone).union(between).union(blocks))

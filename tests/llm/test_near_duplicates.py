@@ -61,6 +61,7 @@ def test_linked_sets_share_a_signature():
 def test_groups_match_brute_force(spark, monkeypatch, paired, block):
     monkeypatch.setattr(near_duplicates, "PAIRED_SETS", paired)
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 200 * block)
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(3000)]
     passage = rng.choices(vocabulary, k=40)  # many rows share it without being near copies
