@@ -26,10 +26,12 @@ ACCEPTED = "accepted_seq"
 
 
 def versions(valid: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Newest valid row per key and delivery, with the last delivery it stays the candidate."""
-    per_delivery = first_by(valid, [key, "batch_seq"], newest_order(columns))
-    nxt = F.lead("batch_seq").over(Window.partitionBy(key).orderBy("batch_seq"))
-    return per_delivery.withColumn(UNTIL, nxt - 1)
+    """Newest valid row per key and delivery, with the last delivery it stays the candidate. With a
+    key's rows newest first, the row before a delivery's newest belongs to the next delivery, so one
+    window gives both."""
+    following = F.lag("batch_seq").over(Window.partitionBy(key).orderBy(*newest_order(columns)))
+    rows = valid.withColumn(UNTIL, following - 1)
+    return rows.filter(F.col(UNTIL).isNull() | (F.col(UNTIL) >= F.col("batch_seq")))
 
 
 def available_from(valid: DataFrame, key: str, alias: str) -> DataFrame:
@@ -74,15 +76,14 @@ def order_acceptance_windows(folded_orders: DataFrame) -> DataFrame:
 
 def fold_items(item_versions: DataFrame, order_windows: DataFrame, product_from: DataFrame) -> DataFrame:
     """Item versions with ``accepted_seq``: the first delivery inside the version's span at
-    which its order's candidate is accepted and its product exists. ``product_from`` may be
-    marked for broadcast by the caller."""
+    which its order's candidate is accepted and its product exists. A version has one row for each
+    span of its order; :func:`silver_from_versions` takes the earliest acceptance. ``product_from``
+    may be marked for broadcast by the caller."""
     v = item_versions.join(product_from, "product_id", "left")
     joined = v.join(order_windows, "order_id", "left")
     start = _later_of(F.col("batch_seq"), F.col("product_from"), F.col("order_from"))
     stop = F.least(F.col(UNTIL), F.col("order_until"))
-    joined = joined.withColumn(ACCEPTED, F.when(_within(start, stop), start))
-    # One row per version: the earliest delivery that wrote it, over all order spans it meets.
-    return first_by(joined, ["order_item_id", "batch_seq"], [F.col(ACCEPTED).asc_nulls_last()])
+    return joined.withColumn(ACCEPTED, F.when(_within(start, stop), start))
 
 
 def current_item_candidates(item_versions: DataFrame, accepted_orders: DataFrame,

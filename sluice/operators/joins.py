@@ -56,21 +56,3 @@ def salted_sort_merge_join(fact: DataFrame, dim: DataFrame, key: str, salt_sourc
         F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("__hot")
     return f.join(d.hint("merge"), [key, "__salt"], "inner").drop("__salt")
-
-
-def sort_merge_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with both sides shuffled and sorted on the key (no broadcast), as chosen when neither
-    side is small."""
-    return fact.join(dim.hint("merge"), on, how)
-
-
-def fk_valid(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
-    """Children whose key is among the parent keys (a semi join: no parent columns, no
-    duplication when a parent key repeats)."""
-    return child.join(parent_keys.select(key), key, "left_semi")
-
-
-def fk_orphans(child: DataFrame, parent_keys: DataFrame, key: str, reason: str,
-               reason_col: str = "reject_reason") -> DataFrame:
-    """Children with no parent, tagged with ``reason`` (an anti join)."""
-    return child.join(parent_keys.select(key), key, "left_anti").withColumn(reason_col, F.lit(reason))

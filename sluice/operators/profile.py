@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,45 +19,21 @@ def key_skew(df: DataFrame, key: str) -> DataFrame:
                       F.round(F.col("row_count") / F.col("__total") * F.lit(100), 2).alias("pct_of_rows"))
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-partition Misra-Gries summary: exact counts of a batch are folded into at most
-    ``capacity`` counters by subtracting the (capacity+1)-th largest count. Each count is
-    under-estimated by at most rows/(capacity+1) of the partition."""
-
-    def reduce(acc: pd.Series) -> pd.Series:
-        if len(acc) <= capacity:
-            return acc
-        cut = acc.nlargest(capacity + 1).iloc[-1]
-        acc = acc - cut
-        return acc[acc > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[key].dropna().astype("int64").value_counts()
-            acc = counts if acc.empty else acc.add(counts, fill_value=0).astype("int64")
-            if len(acc) > 2 * capacity:
-                acc = reduce(acc)
-        acc = reduce(acc)
-        yield pd.DataFrame({key: acc.index.astype("int64"), "est": acc.values.astype("int64")})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Keys holding about ``min_share`` of all rows or more, with estimated counts.
 
     Every key with a true count >= min_share x N is reported, none below (min_share - error) x
-    N, and each estimate is within error x N. Partitions are summarised independently in
-    bounded memory (about 1/error counters) and the summaries are summed by key."""
-    capacity = int(1.0 / error)
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), f"{key} bigint, est bigint")
-    merged = summaries.groupBy(key).agg(F.sum("est").alias("approx_count"))
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
-    out = merged.crossJoin(F.broadcast(total))
-    out = out.filter(F.col("approx_count") >= F.col("__n") * F.lit(min_share - error))
-    return out.select(key, F.col("approx_count").cast("bigint"),
-                      (F.col("approx_count") / F.col("__n") * F.lit(100)).alias("approx_pct"))
+    N, and each estimate is within error x N. Null keys count in N only. One pass with a sketch of
+    frequent items, whose own error is at most 3.5 / tracked items; ten per unit of ``error`` keep
+    it well below half of ``error``, where the threshold lies."""
+    tracked, most = math.ceil(10 / error), math.ceil(1 / (min_share - error)) + 1
+    sketched = df.select(F.col(key).alias("item")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(item, {most}, {tracked}) FILTER (WHERE item IS NOT NULL)").alias("top"))
+    hits = sketched.select("n", F.explode("top").alias("hit")).select(
+        F.col("hit")["item"].alias(key), F.col("hit")["count"].alias("approx_count"), "n")
+    hits = hits.filter(F.col("approx_count") >= F.col("n") * F.lit(min_share - error / 2))
+    return hits.select(key, "approx_count", (F.col("approx_count") / F.col("n") * F.lit(100)).alias("approx_pct"))
 
 
 def repeat_profile(df: DataFrame, key: str, group: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from sluice.operators.joins import broadcast_join, salted_sort_merge_join
 from sluice.operators.windows import growth_over_previous, rank_all, top_n_per_group
 from sluice.plans.gold import monthly_category, sales_detail
 from sluice.plans.silver import SilverBuild
+from sluice.retail import ENTITIES, ORDER_ITEMS, PRODUCTS
 from sluice.session import fresh_dir
 from sluice.sources.files import sql_over_views, write_parquet_and_read
 
@@ -104,10 +105,10 @@ def monthly_category_sales_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     views; it is compared with the DataFrame result. Differing rows are written to a table, which the
     error names."""
     gold = GoldBuild(spark, base_dir)
-    s = gold.silver
+    s = gold.silver.store(*ENTITIES)
     views = {f"silver_{name}": s.table(name) for name in ("customers", "products", "orders", "order_items")}
     via_sql = _kept(sql_over_views(spark, views, MONTHLY_CATEGORY_SALES_SPARK_SQL), spark, "monthly_category_sales_sql")
-    via_frames = agg.monthly_category_sales(gold.detail)
+    via_frames = agg.monthly_category_sales(gold.lines)
     differing = via_sql.exceptAll(via_frames).unionByName(via_frames.exceptAll(via_sql))
     path = fresh_dir(spark, "monthly_category_sales_differences")
     n = write_parquet_and_read(differing, path).count()
@@ -199,13 +200,9 @@ def order_status_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 DEFAULT_LOOKUP_IDS = (20000001, 20000100, 20001000, 99999999999)
 
 
-def lookup_orders(orders: DataFrame, ids: tuple[int, ...]) -> DataFrame:
-    """Point or list lookup by order id; the IN list is pushed into the scan."""
-    return orders.filter(F.col("order_id").isin(*sorted(set(ids))))
-
-
 def order_lookup(spark: SparkSession, base_dir: str, ids: tuple[int, ...] = DEFAULT_LOOKUP_IDS) -> DataFrame:
-    return lookup_orders(SilverBuild(spark, base_dir).orders, ids)
+    """Silver orders with these ids. Only their raw rows are read: the ids are pushed into the scan."""
+    return SilverBuild(spark, base_dir, order_ids=ids).orders
 
 
 # -- category volume and join strategies ------------------------------------------------------
@@ -224,7 +221,7 @@ def item_product_join_broadcast(spark: SparkSession, base_dir: str) -> DataFrame
 def item_product_join_sort_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same join with both sides shuffled and sorted by product id; hot products are
     split over several tasks by salting."""
-    s = SilverBuild(spark, base_dir)
+    s = SilverBuild(spark, base_dir).store(ORDER_ITEMS, PRODUCTS)  # the lines are read again to find hot products
     items = s.order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
     products = s.products.select("product_id", "product_name", "category", "brand", "cost_price", "list_price")
     return salted_sort_merge_join(items, products, "product_id", "order_item_id").select(*ITEM_PRODUCT_COLUMNS)

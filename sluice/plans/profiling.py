@@ -79,7 +79,7 @@ def hottest_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_key_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product ids holding at least 1% of raw order lines, with estimated counts (error at most
-    0.1% of rows), from bounded per-partition summaries."""
+    0.1% of rows), from a sketch of bounded size."""
     raw = read_table(spark, base_dir, ORDER_ITEMS.raw_table).select("product_id")
     return profile.heavy_hitters(raw, "product_id", min_share=0.01, error=0.001)
 
@@ -142,7 +142,7 @@ def categorical_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of every layer after all deliveries, and the line count before and after the
     Gold joins."""
-    s = SilverBuild(spark, base_dir)
+    s = SilverBuild(spark, base_dir).store(*ENTITIES)
     rejects = write_parquet_and_read(s.rejects(), fresh_dir(spark, "rejects"))
     detail = write_parquet_and_read(sales_detail(s.customers, s.products, s.orders, s.order_items),
                                     fresh_dir(spark, "gold_sales_detail"))

@@ -8,6 +8,7 @@ same state one delivery at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from sluice.operators.quality import REASON, reason_counts, reject_columns, reje
 from sluice.retail import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from sluice.session import fresh_dir
 from sluice.sources.files import write_parquet_and_read
-from sluice.sources.raw import bronze_rows, read_table
+from sluice.sources.raw import bronze_rows, distinct_keys, read_table
 
 REJECT_COLUMNS = ["entity", "record_key", "reject_reason", "batch_seq", "source_file", "ingested_at"]
 
@@ -29,12 +30,14 @@ class SilverBuild:
     """Lazily built Silver tables and rejects for one set of raw tables and one delivery."""
 
     def __init__(self, spark: SparkSession, base_dir: str, upto: int | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, work_dir: str | None = None):
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, work_dir: str | None = None,
+                 order_ids: Sequence[int] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.upto = upto
         self.max_broadcast_rows = max_broadcast_rows
         self._work_dir = work_dir
+        self.order_ids = order_ids  # when given, only these orders are read
         self._bronze: dict[str, DataFrame] = {}
         self._valid: dict[str, DataFrame] = {}
 
@@ -49,8 +52,8 @@ class SilverBuild:
 
     @cached_property
     def product_bound(self) -> int:
-        """Upper bound on product keys: the raw catalogue's row count (from Parquet metadata)."""
-        return read_table(self.spark, self.base_dir, PRODUCTS.raw_table).count()
+        """Upper bound on Silver products: the ids of the raw catalogue, however often they are sent."""
+        return distinct_keys(read_table(self.spark, self.base_dir, PRODUCTS.raw_table), PRODUCTS.key)
 
     def small_products(self, df: DataFrame) -> DataFrame:
         """Mark a product-keyed table for broadcast when the catalogue bound allows it."""
@@ -59,7 +62,10 @@ class SilverBuild:
     # -- inputs ---------------------------------------------------------------------------
     def bronze(self, entity: Entity) -> DataFrame:
         if entity.name not in self._bronze:
-            self._bronze[entity.name] = bronze_rows(self.spark, self.base_dir, entity, upto=self.upto)
+            rows = bronze_rows(self.spark, self.base_dir, entity, upto=self.upto)
+            if entity is ORDERS and self.order_ids is not None:
+                rows = rows.filter(F.col(ORDERS.key).isin(*sorted(set(self.order_ids))))
+            self._bronze[entity.name] = rows
         return self._bronze[entity.name]
 
     def valid(self, entity: Entity) -> DataFrame:
@@ -129,6 +135,12 @@ class SilverBuild:
         return {"customers": self.customers, "products": self.products,
                 "orders": self.orders, "order_items": self.order_items}[name]
 
+    def store(self, *entities: Entity) -> "SilverBuild":
+        """Write these Silver tables once; whatever reads them later starts from the stored rows."""
+        for e in entities:
+            setattr(self, e.name, self._keep(f"silver_{e.name}", self.table(e.name)))
+        return self
+
     # -- rejects --------------------------------------------------------------------------
     def rule_rejects(self, entity: Entity) -> DataFrame:
         """Every Bronze row failing a rule, repeats included, with its first failing rule."""
@@ -171,7 +183,8 @@ class SilverBuild:
         return out.select(*REJECT_COLUMNS)
 
     def materialize(self) -> "Layers":
-        """The four Silver tables (stored as they are built) and their reject tables, written."""
+        """The four Silver tables and their reject tables, written."""
+        self.store(*ENTITIES)
         silver = {e.name: self.table(e.name) for e in ENTITIES}
         rejects = {e.name: self._keep(f"rejects_{e.name}", self.entity_rejects(e)) for e in ENTITIES}
         bronze = {e.name: self.bronze(e) for e in ENTITIES}

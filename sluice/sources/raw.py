@@ -66,3 +66,8 @@ def customer_update_rows(spark: SparkSession, base_dir: str, upto: int | None =
 
 __all__ = ["LINEAGE", "bronze_rows", "customer_update_rows", "deliveries", "delivery_ids",
            "read_table", "table_path", "with_lineage"]
+
+
+def distinct_keys(table: DataFrame, key: str) -> int:
+    """How many different values, null aside, ``key`` has."""
+    return table.select(key).filter(F.col(key).isNotNull()).distinct().count()

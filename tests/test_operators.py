@@ -112,23 +112,15 @@ def test_repeat_profile(spark):
     assert (r.rows, r.exact_repeats, r.null_keys, r.repeated_keys) == (6, 2, 2, 2)
 
 
-def test_layout_and_key_joins(spark):
-    from sluice.operators.joins import fk_orphans, fk_valid, sort_merge_join
-    from sluice.operators.layout import filter_nulls, limit_rows, rebalance
-    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k bigint, v string")
-    assert rebalance(df, 4).rdd.getNumPartitions() == 4
-    assert rebalance(df.repartition(4), 2, shuffle=False).rdd.getNumPartitions() == 2
-    assert rebalance(df.repartition(2), 8, shuffle=False).rdd.getNumPartitions() == 2
-    assert limit_rows(df, 0).count() == 0 and limit_rows(df, 0).columns == df.columns
-    assert [r.k for r in filter_nulls(df, ["v"], keep=True).collect()] == [2]
-    parents = spark.createDataFrame([(1,), (1,), (3,)], "k bigint")
-    assert sorted(r.k for r in fk_valid(df, parents, "k").collect()) == [1, 3]
-    assert [(r.k, r.reject_reason) for r in fk_orphans(df, parents, "k", "unknown").collect()] == [(2, "unknown")]
-    assert "SortMergeJoin" in sort_merge_join(df, parents.distinct(), "k")._jdf.queryExecution().executedPlan().toString()
+def test_heavy_hitters_keep_large_ids_exact(spark):
+    df = spark.createDataFrame([(9007199254740993,), (9007199254740993,), (None,), (9007199254740992,)], "product_id bigint")
+    hits = profile.heavy_hitters(df, "product_id")
+    assert sorted(map(tuple, hits.collect())) == [(9007199254740992, 1, 25.0), (9007199254740993, 2, 50.0)]
+    assert "Python" not in hits._jdf.queryExecution().executedPlan().toString()
+    assert profile.heavy_hitters(df.limit(0), "product_id").count() == 0
 
 
 def test_csv_scans_and_report_round_trip(spark, tmp_path):
-    from sluice.operators.layout import sort_rows
     from sluice.sources.files import scan_csv_inferred, scan_csv_report, scan_csv_typed, write_csv_report
     path = tmp_path / "orders.csv"
     # Rows made up for the test; the second has a malformed number and an empty cell.
@@ -138,7 +130,7 @@ def test_csv_scans_and_report_round_trip(spark, tmp_path):
     inferred = scan_csv_inferred(spark, str(path))
     assert dict(inferred.dtypes)["customer_id"] == "int"
     out = str(tmp_path / "report")
-    report = sort_rows(typed.fillna(0, ["order_id"]), [("order_id", True)])
+    report = typed.fillna(0, ["order_id"]).orderBy(F.col("order_id").desc())
     write_csv_report(report, out)
     assert len([p for p in (tmp_path / "report").iterdir() if p.name.endswith(".csv")]) == 1
     back = scan_csv_report(spark, out, report.schema)

@@ -2,6 +2,7 @@
 
 from sluice.operators.dedupe import newest_per_key
 from sluice.plans import analytics, profiling
+from sluice.plans.silver import SilverBuild
 from sluice.retail import ORDERS
 from sluice.sources.raw import bronze_rows
 
@@ -57,3 +58,24 @@ def test_gold_broadcasts_products_only(spark, tiny_dir):
     assert any("BroadcastHashJoin [product_id" in j for j in joins)
     assert any("SortMergeJoin [order_id" in j for j in joins)
     assert any("SortMergeJoin [customer_id" in j for j in joins)
+
+
+def test_silver_lines_take_three_shuffles(spark, tiny_dir):
+    """Without broadcasts by size: one by line for the versions, one by order, one by line for the newest."""
+    build = SilverBuild(spark, tiny_dir)
+    build.order_fold, build.product_bound  # stored or counted apart from the lines' plan
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(build.order_items)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning(order_item_id") == 2
+    assert plan.count("Exchange hashpartitioning(order_id") == 2  # the lines, and the orders' spans
+
+
+def test_order_lookup_reads_only_its_orders(spark, tiny_dir):
+    rows = SilverBuild(spark, tiny_dir, order_ids=(100, 102, 102)).bronze(ORDERS)
+    assert "PushedFilters: [In(order_id, [100,102])]" in _plan(rows)
+    found = analytics.order_lookup(spark, tiny_dir, (100, 102, 102, 7)).collect()
+    assert sorted((r.order_id, r.order_status, r.batch_seq) for r in found) == [(100, "Completed", 1), (102, "Completed", 2)]
