@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
-from sluice.llm.tables import KeyFilter, parts, read_table, stored
+from sluice.llm.tables import KeyFilter, parts, read_table, release_memory, stored
 from sluice.llm.word_hashes import mixed, windows, words_of
 
 # A shingle is frequent when at least this share of a batch's rows, and this many, contain it.
@@ -181,6 +181,7 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
         fresh = np.append(True, values[1:] != values[:-1])
         hub = owner[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
         keep = ~fresh & np.append(True, owner[1:] != owner[:-1]) & (hub != owner)
+        release_memory()
         return pa.table({"signature": values[keep].view(np.int64), "hub": hub[keep], "other": owner[keep]})
 
     dealt = signed.filter("length(signatures) > 0").select("shingle_set", "signatures").mapInArrow(

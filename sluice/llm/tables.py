@@ -12,6 +12,9 @@ from sluice.session import fresh_dir
 
 SLOT_BITS = 24
 PART_BYTES = 3_000_000
+# Rows reach Python in batches of at most so many bytes while a table is stored.
+BATCH_BYTES = 8_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,18 +23,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back. Cuts the
-    lineage: lost executors make Spark read the files again, not recompute what led to them."""
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    lineage: lost executors make Spark read the files again, not recompute what led to them. Rows of
+    long texts go to Python in small batches meanwhile, which take memory on both sides."""
+    path, conf = fresh_dir(df.sparkSession, purpose), df.sparkSession.conf
+    usual = conf.get(BATCH_SETTING)
+    conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_SETTING, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut into parts of about PART_BYTES, to bound a task's working memory."""
+    """The batches cut into parts of about PART_BYTES, to bound a task's working memory. After the last
+    one, memory goes back to the system, as Spark keeps the Python process for later tasks."""
     for batch in batches:
         rows = max(1, batch.num_rows * PART_BYTES // max(PART_BYTES, batch.nbytes))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give free memory of Arrow's pool and of the C heap, which numpy uses, back to the system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class KeyFilter:
