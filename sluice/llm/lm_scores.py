@@ -5,9 +5,9 @@ from every document of the corpus, the target from documents that are labelled a
 score is the difference of its mean losses per token, so what is hard for both models, such as rare
 words, cancels out. Low scores are close to the target.
 
-Bigrams are counted by hash in a table of cells that both models share. A larger corpus has more
-different bigrams, so the table grows with the number of documents, up to a size that every task can
-hold. Each task sums up its own documents before anything is sent.
+Bigrams are counted exactly, in a stored table that grows with the corpus. The counts of the most
+frequent ones, a bounded number, are sent to every task. The others are joined to chunks of documents:
+each chunk asks once for every different bigram it has, and a task holds one chunk at a time.
 """
 
 from __future__ import annotations
@@ -18,109 +18,156 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.packing import byte_encoding
-from sluice.llm.tables import read_table
+from sluice.llm.tables import read_table, stored
 
-CELLS_PER_DOCUMENT = 8
-MIN_CELL_BITS, MAX_CELL_BITS = 16, 22  # at most 2^22 cells of two 8-byte counts are broadcast
-BLOCK = 1 << 16  # cells that travel in one row
+CHUNK_TOKENS = 1 << 20  # a chunk ends with the document that reaches so many tokens
+FREQUENT_BIGRAMS = 1 << 20  # at most so many are broadcast, with two 8-byte counts each
 BIGRAM_WEIGHT = 0.7
-# Labelled documents that the target model learns from, at most; their ids are broadcast.
-TARGET_DOCUMENTS = 100_000
 
 
 class Counts(NamedTuple):
-    """Counts of tokens and of bigram cells, one row per model: background, target."""
+    """Counts under each model, background and target. ``tokens`` and ``before`` have a row per model:
+    how often each token was seen, and how often another one followed it. ``bigrams`` is a stored table
+    of ``bigram``, ``background`` and ``target``."""
     tokens: np.ndarray
-    cells: np.ndarray
+    before: np.ndarray
+    bigrams: DataFrame
 
 
-def cell_bits(documents: int) -> int:
-    """The table has 2 to the power of this many cells."""
-    return min(MAX_CELL_BITS, max(MIN_CELL_BITS, (documents * CELLS_PER_DOCUMENT).bit_length()))
+def bigrams_of(tokens: np.ndarray) -> np.ndarray:
+    """Each token after the one before it, as one number."""
+    return tokens[:-1].astype(np.int64) << 32 | tokens[1:]
 
 
-def bigram_cells(tokens: np.ndarray, cells: int) -> np.ndarray:
-    """The cell, of a power of two, of each token after the one before it."""
-    pairs = tokens[:-1].astype(np.uint64) << np.uint64(32) | tokens[1:].astype(np.uint64)
-    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - cells.bit_length())).astype(np.int64)
-
-
-def _sequence(encoding, text: str | None) -> np.ndarray:
-    """The start id (one past the vocabulary) and the text's tokens."""
-    return np.append(np.uint32(encoding.n_vocab), encoding.encode_to_numpy(text or "", allowed_special="all"))
-
-
-def model_counts(docs: DataFrame, target_col: str, tokenizer_path: str, text_col: str = "text") -> Counts:
-    """Counts over all rows, and over those where ``target_col`` is true."""
-    size = byte_encoding(tokenizer_path).n_vocab + 1
-    cells = 1 << cell_bits(docs.count())
-    blocks = -(-(size + cells) // BLOCK)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def token_sequences(docs: DataFrame, tokenizer_path: str, target_col: str | None = None, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """A stored table with one row per input row: the id, ``chunk``, ``target`` (whether ``target_col``
+    is true) and ``tokens``, the start id (one past the vocabulary) and the text's tokens as unsigned
+    little-endian 32-bit. Null and empty texts have only the start id."""
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(tokenizer_path)
-        total = np.zeros((2, blocks * BLOCK), np.int64)
+        chunk, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for target in (False, True):
-                texts = batch.column(0).filter(pa.array([bool(t) == target for t in batch.column(1).to_pylist()], pa.bool_()))
-                for text in texts:
-                    tokens = _sequence(encoding, text.as_py())
-                    np.add.at(total[int(target)], np.concatenate((tokens[1:], size + bigram_cells(tokens, cells))).astype(np.int64), 1)
-        total[0] += total[1]
-        for b in range(blocks):
-            part = total[:, b * BLOCK:(b + 1) * BLOCK]
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["block", "counts"])
-
-    def add(block: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in block["counts"])
-        return pa.table({"block": block["block"].slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "block int, counts binary"
-    total = np.zeros((2, blocks * BLOCK), np.int64)
-    for row in docs.select(text_col, target_col).mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toLocalIterator():
-        total[:, row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.int64).reshape(2, BLOCK)
-    return Counts(total[:, :size], total[:, size:size + cells])
-
-
-def losses(counts: Counts, tokens: np.ndarray) -> tuple[float, float]:
-    """Mean loss per token in bits under the background and the target model: bigram shares mixed with
-    token shares, where every token counts once more than it was seen."""
-    seen, followed = counts.tokens[:, tokens[1:]], counts.cells[:, bigram_cells(tokens, counts.cells.shape[1])]
-    before = counts.tokens[:, tokens[:-1]]
-    total = counts.tokens.sum(1, keepdims=True) + counts.tokens.shape[1]
-    p = BIGRAM_WEIGHT * np.minimum(followed / np.maximum(before, 1), 1) + (1 - BIGRAM_WEIGHT) * (seen + 1) / total
-    background, target = -np.log2(p).mean(1)
-    return float(background), float(target)
-
-
-def score_documents(docs: DataFrame, counts: Counts, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: the id, ``n_tokens``, ``background_loss``, ``target_loss`` and ``score``.
-    Null and empty texts have no tokens and null losses; other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(tokenizer_path)
-        for batch in batches:
-            n, background, target = [], [], []
+            chunks, tokens = [], []
             for text in batch.column(1):
-                tokens = _sequence(encoding, text.as_py())
-                b, t = losses(shared.value, tokens) if len(tokens) > 1 else (None, None)
-                n.append(len(tokens) - 1), background.append(b), target.append(t)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(background, pa.float64()), pa.array(target, pa.float64())],
-                                             names=[id_col, "n_tokens", "background_loss", "target_loss"])
-
+                ids = np.append(np.uint32(encoding.n_vocab), encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"))
+                chunks.append(chunk), tokens.append(ids.astype("<u4").tobytes())
+                size += len(ids)
+                if size >= CHUNK_TOKENS:
+                    chunk, size = chunk + 1, 0
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chunks, pa.int64()), batch.column(2), pa.array(tokens, pa.binary())],
+                                             names=[id_col, "chunk", "target", "tokens"])
+
+    target = F.coalesce(F.col(target_col), F.lit(False)) if target_col else F.lit(False)
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, n_tokens long, background_loss double, target_loss double")
+    return stored(docs.select(id_col, text_col, target.alias("target")).mapInArrow(
+        tokenise, f"`{id_col}` {kind}, chunk long, target boolean, tokens binary"), "token-sequences")
+
+
+def places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` numbers are in the sorted ``known`` ones, and where."""
+    at = np.searchsorted(known, wanted)
+    found = at < len(known)
+    found[found] = known[at[found]] == wanted[found]
+    return found, at[found]
+
+
+def chunk_bigrams(sequences: DataFrame, without: Broadcast | None = None) -> DataFrame:
+    """The different bigrams of each chunk, with their counts in all its documents (``background``) and
+    in those of the target. A chunk that is read by two tasks has rows from both. Those in the first
+    array of ``without`` are left out."""
+    def counted(chunk: int, parts: list[tuple[bool, np.ndarray]]) -> pa.RecordBatch:
+        pairs = np.concatenate([p for _, p in parts])
+        good = np.repeat([t for t, _ in parts], [len(p) for _, p in parts])
+        found, place, n = np.unique(pairs, return_inverse=True, return_counts=True)
+        columns = [np.full(len(found), chunk), found, n, np.bincount(place[good], minlength=len(found))]
+        if without:
+            rare = ~places(without.value[0], found)[0]
+            columns = [c[rare] for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["chunk", "bigram", "background", "target"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts = None, []
+        for batch in batches:
+            for chunk, target, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if chunk != current and parts:
+                    yield counted(current, parts)
+                    parts = []
+                current = chunk
+                parts.append((target, bigrams_of(np.frombuffer(tokens.as_buffer(), "<u4"))))
+        if parts:
+            yield counted(current, parts)
+
+    return sequences.select("chunk", "target", "tokens").mapInArrow(count, "chunk long, bigram long, background long, target long")
+
+
+def model_counts(sequences: DataFrame, tokenizer_path: str) -> Counts:
+    """Counts over all sequences, and over those of the target."""
+    sums = [F.sum(c).alias(c) for c in ("background", "target")]
+    bigrams = stored(chunk_bigrams(sequences).groupBy("bigram").agg(*sums), "bigrams")
+
+    def by_token(token: str) -> np.ndarray:  # at most one row per token of the vocabulary
+        rows = bigrams.groupBy(F.expr(token).alias("token")).agg(*sums).toArrow()
+        total = np.zeros((2, byte_encoding(tokenizer_path).n_vocab + 1), np.int64)
+        total[:, rows["token"].to_numpy()] = rows["background"].to_numpy(), rows["target"].to_numpy()
+        return total
+
+    return Counts(by_token("bigram & 4294967295"), by_token("shiftright(bigram, 32)"), bigrams)
+
+
+def frequent_bigrams(bigrams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent bigrams in order, and their counts with a row per model."""
+    sizes = {r[0]: r[1] for r in bigrams.groupBy(F.floor(F.log2("background")).cast("int")).count().collect()}
+    least = max(sizes, default=0) + 1
+    while least and sum(n for size, n in sizes.items() if size >= least - 1) <= FREQUENT_BIGRAMS:
+        least -= 1
+    rows = bigrams.filter(F.floor(F.log2("background")) >= least).toArrow().sort_by("bigram")
+    return rows["bigram"].to_numpy(), np.stack([rows["background"].to_numpy(), rows["target"].to_numpy()])
+
+
+def losses(tokens: np.ndarray, before: np.ndarray, pairs: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    """Loss in bits of the second token of each pair, one row per model: bigram shares mixed with token
+    shares, where every token counts once more than it was seen."""
+    total = tokens.sum(1, keepdims=True) + tokens.shape[1]
+    p = BIGRAM_WEIGHT * followed / np.maximum(before[:, pairs >> 32], 1) + (1 - BIGRAM_WEIGHT) * (tokens[:, pairs & 0xFFFFFFFF] + 1) / total
+    return -np.log2(p)
+
+
+def score_documents(sequences: DataFrame, counts: Counts, id_col: str = "doc_id") -> DataFrame:
+    """One row per sequence: the id, ``n_tokens``, ``background_loss``, ``target_loss`` and ``score``.
+    Sequences without tokens, of null and empty texts, have null losses."""
+    context = sequences.sparkSession.sparkContext
+    shared, frequent = context.broadcast((counts.tokens, counts.before)), context.broadcast(frequent_bigrams(counts.bigrams))
+
+    def score(docs: pa.Table, known: pa.Table) -> pa.Table:
+        parts = [bigrams_of(np.frombuffer(t.as_buffer(), "<u4")) for t in docs["tokens"]]
+        n = np.array([len(p) for p in parts], np.int64)
+        bigrams, place = np.unique(np.concatenate([*parts, np.zeros(0, np.int64)]), return_inverse=True)
+        followed = np.zeros((2, len(bigrams)), np.int64)
+        found, at = places(frequent.value[0], bigrams)
+        followed[:, found] = frequent.value[1][:, at]
+        followed[:, np.searchsorted(bigrams, known["bigram"].to_numpy())] = known["background"].to_numpy(), known["target"].to_numpy()
+        row = np.repeat(np.arange(len(n)), n)
+        means = [pa.array(np.bincount(row, x[place], len(n)) / np.maximum(n, 1), mask=n == 0)
+                 for x in losses(*shared.value, bigrams, followed)]
+        return pa.table([docs[id_col], pa.array(n), *means], names=[id_col, "n_tokens", "background_loss", "target_loss"])
+
+    known = chunk_bigrams(sequences, frequent).select("chunk", "bigram").join(counts.bigrams, "bigram")
+    kind = sequences.schema[id_col].dataType.simpleString()
+    scored = sequences.select(id_col, "chunk", "tokens").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        score, f"`{id_col}` {kind}, n_tokens long, background_loss double, target_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_lm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How close every document is to the documents labelled as good and not toxic."""
     docs, tokenizer = read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    good = (read_table(spark, base_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS).withColumn("good", F.lit(True)))
-    return score_documents(docs, model_counts(docs.join(F.broadcast(good), "doc_id", "left"), "good", tokenizer), tokenizer)
+    good = read_table(spark, base_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
+    # Stored, the ids have a known size: while they are few, texts are not shuffled to meet them.
+    sequences = token_sequences(docs.join(stored(good, "good-ids"), "doc_id", "left"), tokenizer, "good")
+    return score_documents(sequences, model_counts(sequences, tokenizer))

@@ -1,26 +1,53 @@
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from sluice.llm.lm_scores import bigram_cells, document_lm_scores, model_counts, score_documents
+from sluice.llm import lm_scores
+from sluice.llm.lm_scores import bigrams_of, document_lm_scores, model_counts, score_documents, token_sequences
 from sluice.llm.packing import byte_encoding
 
 
-def test_counts_and_scores(spark, tokenizer_dir):
+def test_counts_and_scores(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(lm_scores, "CHUNK_TOKENS", 20)
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     rows = [(i, "the cat sat on the mat", True) for i in range(5)] + [(i, "stock prices fell on heavy trading", False) for i in range(5, 20)] + [(20, None, None), (21, "", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3)
-    counts = model_counts(docs, "good", path)
+    sequences = token_sequences(docs, path, "good")
+    counts = model_counts(sequences, path)
     encoding = byte_encoding(path)
+    bigrams = {r.bigram: (r.background, r.target) for r in counts.bigrams.collect()}
+    exact = []
     for row, texts in enumerate(([r[1] or "" for r in rows], [r[1] or "" for r in rows if r[2]])):
         tokens = [np.array([encoding.n_vocab, *encoding.encode_ordinary(t)], np.uint32) for t in texts]
         assert np.array_equal(counts.tokens[row], np.bincount(np.concatenate([t[1:] for t in tokens]), minlength=encoding.n_vocab + 1))
-        assert np.array_equal(counts.cells[row], np.bincount(np.concatenate([bigram_cells(t, counts.cells.shape[1]) for t in tokens]), minlength=counts.cells.shape[1]))
-    got = {r.doc_id: r for r in score_documents(docs, counts, path).collect()}
+        assert np.array_equal(counts.before[row], np.bincount(np.concatenate([t[:-1] for t in tokens]), minlength=encoding.n_vocab + 1))
+        exact.append(Counter(b for t in tokens for b in bigrams_of(t).tolist()))
+        assert {b: n[row] for b, n in bigrams.items() if n[row]} == exact[row]
+    got = {r.doc_id: r for r in score_documents(sequences, counts).collect()}
     assert len(got) == 22 and got[0].score < 0 < got[10].score
     assert got[20].score is None and got[21].n_tokens == 0
-    assert score_documents(docs.limit(0), counts, path).count() == 0
+    assert score_documents(sequences.limit(0), counts).count() == 0
+    for frequent in (0, 8):  # some or all counts by the join
+        monkeypatch.setattr(lm_scores, "FREQUENT_BIGRAMS", frequent)
+        assert {r.doc_id: r for r in score_documents(sequences, counts).collect()} == got
+    tokens = [encoding.n_vocab, *encoding.encode_ordinary(rows[0][1])]
+    for row, loss in enumerate((got[0].background_loss, got[0].target_loss)):
+        total = counts.tokens[row].sum() + encoding.n_vocab + 1
+        p = [0.7 * exact[row][a << 32 | b] / counts.before[row][a] + 0.3 * (counts.tokens[row][b] + 1) / total for a, b in zip(tokens, tokens[1:])]
+        assert abs(loss + np.mean(np.log2(p))) < 1e-9
+
+
+def test_every_bigram_has_its_own_count(spark, tokenizer_dir):
+    """Many different bigrams in few documents."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoding = byte_encoding(path)
+    words = np.random.default_rng(3).integers(1000, 9999, (80, 5000))
+    texts = [" ".join(map(str, w)) for w in words]
+    counts = model_counts(token_sequences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path), path)
+    want = {b for t in texts for b in bigrams_of(np.array([encoding.n_vocab, *encoding.encode_ordinary(t)], np.uint32)).tolist()}
+    assert counts.bigrams.count() == len(want) > 1 << 16
 
 
 def test_labelled_documents_score_lower(spark, odd_dir):
