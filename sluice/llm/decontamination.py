@@ -4,6 +4,8 @@ Texts are turned into templates: numbers, units after numbers, and capitalised w
 sentence become typed slots. Windows of five template words of the benchmark are looked up in the
 documents' windows. A document that has four fifths of an item's windows is reported when the slots
 are also filled consistently: wherever the item repeats a value, the document repeats one too.
+Names are known by their capitals, so windows of the plain words, whatever their case, are looked up
+as well; four fifths of those are a leak by themselves.
 
 Benchmarks are small next to a corpus: their windows are sent to every task, a fixed number of items
 per pass over the documents. Documents are never shuffled.
@@ -72,47 +74,58 @@ def template_words(words: Words) -> np.ndarray:
     return out
 
 
-class Benchmark(NamedTuple):
-    """Template windows of a block of items: window ``hashes[i]`` is at ``position[i]`` of ``item[i]``."""
-    ids: list
+class Windows(NamedTuple):
+    """Windows of a block of items: window ``hashes[i]`` is at ``position[i]`` of ``item[i]``. ``values``
+    are the words they are made of."""
+    values: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
     position: np.ndarray
     n_windows: np.ndarray
-    words: Words
-    template: np.ndarray
     table: np.ndarray
 
 
+class Benchmark(NamedTuple):
+    """A block of items, by the windows of their templates and by those of their plain words."""
+    ids: list
+    words: Words
+    template: Windows
+    plain: Windows
+
+
 def _literal(template: np.ndarray) -> np.ndarray:
     """For each window, whether it has enough words that are no slots."""
     plain = np.concatenate(([0], np.cumsum(template > NAME)))
     return plain[SHINGLE_WORDS:] - plain[:-SHINGLE_WORDS] >= MIN_LITERAL_WORDS
 
 
-def benchmark_index(ids: list, texts: list[str | None]) -> Benchmark:
-    words = words_of(pa.array(texts, pa.string()))
-    template = template_words(words)
+def _item_windows(values: np.ndarray, template: np.ndarray, offsets: np.ndarray) -> Windows:
     hashes, item, position = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    n_windows = np.zeros(len(ids), np.int64)
-    for i, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
+    n_windows = np.zeros(len(offsets) - 1, np.int64)
+    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
         if b - a >= SHINGLE_WORDS:
             at = np.flatnonzero(_literal(template[a:b]))
-            found = windows(template[a:b])[at]
+            found = windows(values[a:b])[at]
             n_windows[i] = len(np.unique(found))
             hashes.append(found), position.append(at), item.append(np.full(len(at), i))
     hashes, item, position = map(np.concatenate, (hashes, item, position))
     order = np.argsort(hashes, kind="stable")
     table = np.zeros(1 << TABLE_BITS, bool)
     table[hashes >> np.uint64(64 - TABLE_BITS)] = True
-    return Benchmark(ids, hashes[order], item[order], position[order], n_windows, words, template, table)
+    return Windows(values, hashes[order], item[order], position[order], n_windows, table)
+
+
+def benchmark_index(ids: list, texts: list[str | None]) -> Benchmark:
+    words = words_of(pa.array(texts, pa.string()))
+    template = template_words(words)
+    return Benchmark(ids, words, *(_item_windows(values, template, words.offsets) for values in (template, words.hashes)))
 
 
 def _slots_agree(index: Benchmark, item: int, matches: dict[int, int], words: Words) -> tuple[bool, bool]:
     """Whether the document fills the item's slots consistently, and whether any value differs.
     ``matches`` gives the document's word for the first word of each matched window."""
     base = index.words.offsets[item]
-    pairs = {q + k: p + k for q, p in matches.items() for k in range(SHINGLE_WORDS) if index.template[base + q + k] <= NAME}
+    pairs = {q + k: p + k for q, p in matches.items() for k in range(SHINGLE_WORDS) if index.template.values[base + q + k] <= NAME}
     values = [(int(index.words.hashes[base + q]), int(words.hashes[p])) for q, p in pairs.items()]
     usual: list[dict[int, Counter]] = [defaultdict(Counter), defaultdict(Counter)]
     for a, b in values:
@@ -122,29 +135,40 @@ def _slots_agree(index: Benchmark, item: int, matches: dict[int, int], words: Wo
     return agree >= MIN_SHARE * len(values), any(a != b for a, b in values)
 
 
-def leaks_in(texts: pa.Array, index: Benchmark) -> Iterator[tuple[int, int, float, bool]]:
-    """(row, item, share of the item's windows, whether slots differ) for every leak in a batch."""
-    words = words_of(texts)
-    if len(words.hashes) < SHINGLE_WORDS or not len(index.hashes):
-        return
-    found = windows(template_words(words))
+def _matches(index: Windows, values: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], dict[int, int]]:
+    """For each row and item, the document's word for the first word of each of the item's windows."""
+    found = windows(values)
     at = np.flatnonzero(index.table[found >> np.uint64(64 - TABLE_BITS)])
     low, high = (np.searchsorted(index.hashes, found[at], side) for side in ("left", "right"))
     at, low, high = (x[high > low] for x in (at, low, high))
-    row = np.searchsorted(words.offsets, at, "right") - 1
-    inside = at + SHINGLE_WORDS <= words.offsets[row + 1]
+    row = np.searchsorted(offsets, at, "right") - 1
+    inside = at + SHINGLE_WORDS <= offsets[row + 1]
     hits: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
     for p, r, a, b in zip(at[inside].tolist(), row[inside].tolist(), low[inside].tolist(), high[inside].tolist()):
         for k in range(a, b):
             hits[r, int(index.item[k])].setdefault(int(index.position[k]), p)
-    for (r, item), matches in hits.items():
-        base = index.words.offsets[item]
-        distinct = {index.template[base + q:base + q + SHINGLE_WORDS].tobytes() for q in matches}
-        share = len(distinct) / index.n_windows[item]
-        if share >= MIN_SHARE:
-            agree, differ = _slots_agree(index, item, matches, words)
-            if agree:
-                yield r, item, float(share), differ
+    return hits
+
+
+def _share(index: Windows, base: int, item: int, matches: dict[int, int]) -> float:
+    """The share of the item's different windows that are matched."""
+    return len({index.values[base + q:base + q + SHINGLE_WORDS].tobytes() for q in matches}) / int(index.n_windows[item])
+
+
+def leaks_in(texts: pa.Array, index: Benchmark) -> Iterator[tuple[int, int, float, bool]]:
+    """(row, item, share of the item's windows, whether slots differ) for every leak in a batch."""
+    words = words_of(texts)
+    if len(words.hashes) < SHINGLE_WORDS or not len(index.plain.hashes):
+        return
+    template = _matches(index.template, template_words(words), words.offsets)
+    plain = _matches(index.plain, words.hashes, words.offsets)
+    for r, item in template.keys() | plain.keys():
+        base = int(index.words.offsets[item])
+        slotted, literal = template.get((r, item), {}), plain.get((r, item), {})
+        share, same = _share(index.template, base, item, slotted), _share(index.plain, base, item, literal)
+        agree, differ = _slots_agree(index, item, slotted, words) if max(share, same) >= MIN_SHARE else (False, False)
+        if share >= MIN_SHARE and agree or same >= MIN_SHARE:
+            yield r, item, max(share, same), differ
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
