@@ -34,7 +34,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CANDIDATES = {
     "secret": re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}"),
     "written_email": re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63})+"),
-    "local_phone": re.compile(r"(?<![0-9+(. -])\(?[0-9]{3,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9]|[ .-][0-9])"),
+    "local_phone": re.compile(r"(?<![0-9+])(?<![0-9][ ./-])(?:\([0-9]{3,5}\)[ ./-]?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9]|[ .-][0-9])"),
 }
 _SHAPES = {
     "secret": re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]{24,}"),

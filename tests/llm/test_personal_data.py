@@ -48,6 +48,14 @@ def test_secrets_are_added(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_local_phones_in_running_text(spark):
+    # Made-up numbers.
+    texts = ["Please call 555-123-4567 now.", "Our phone: (555) 123-4567.", "A phone (555-123-4567) rings.", "call +1 555 123 4567", "rows 12 345 678 9012 here"]
+    rows = [(i, texts[i % 5]) for i in range(50)]
+    got = {r.doc_id: r.added for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(5)] == [["local_phone:12:24"], ["local_phone:11:25"], ["local_phone:9:21"], [], []]
+
+
 def test_documents(spark, odd_dir):
     want = []
     for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect():
