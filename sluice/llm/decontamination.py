@@ -5,7 +5,8 @@ sentence become typed slots. Windows of five template words of the benchmark are
 documents' windows. A document that has four fifths of an item's windows is reported when the slots
 are also filled consistently: wherever the item repeats a value, the document repeats one too.
 Names are known by their capitals, so windows of the plain words, whatever their case, are looked up
-as well; four fifths of those are a leak by themselves.
+as well; four fifths of those are a leak by themselves. A document may hold an item's phrases several
+times, so each passage is judged on its own too.
 
 Benchmarks are small next to a corpus: their windows are sent to every task, a fixed number of items
 per pass over the documents. Documents are never shuffled.
@@ -135,18 +136,18 @@ def _slots_agree(index: Benchmark, item: int, matches: dict[int, int], words: Wo
     return agree >= MIN_SHARE * len(values), any(a != b for a, b in values)
 
 
-def _matches(index: Windows, values: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], dict[int, int]]:
-    """For each row and item, the document's word for the first word of each of the item's windows."""
+def _matches(index: Windows, values: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """For each row and item, the places (in the item, in the document) of the windows they share."""
     found = windows(values)
     at = np.flatnonzero(index.table[found >> np.uint64(64 - TABLE_BITS)])
     low, high = (np.searchsorted(index.hashes, found[at], side) for side in ("left", "right"))
     at, low, high = (x[high > low] for x in (at, low, high))
     row = np.searchsorted(offsets, at, "right") - 1
     inside = at + SHINGLE_WORDS <= offsets[row + 1]
-    hits: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+    hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
     for p, r, a, b in zip(at[inside].tolist(), row[inside].tolist(), low[inside].tolist(), high[inside].tolist()):
         for k in range(a, b):
-            hits[r, int(index.item[k])].setdefault(int(index.position[k]), p)
+            hits[r, int(index.item[k])].append((int(index.position[k]), p))
     return hits
 
 
@@ -155,6 +156,21 @@ def _share(index: Windows, base: int, item: int, matches: dict[int, int]) -> flo
     return len({index.values[base + q:base + q + SHINGLE_WORDS].tobytes() for q in matches}) / int(index.n_windows[item])
 
 
+def _passages(forms: list[list[tuple[int, int]]], length: int) -> Iterator[list[dict[int, int]]]:
+    """One place in the document for each window of the item, in both forms, for each passage. A passage
+    has windows whose place in the document, less that in the item, differs by less than the item's
+    length; every match is in two that overlap."""
+    reach = max(1, length // 2)
+    near: dict[int, list[list[tuple[int, int]]]] = defaultdict(lambda: [[], []])
+    for form, matches in enumerate(forms):
+        for q, p in matches:
+            for k in (0, 1):
+                near[(p - q) // reach - k][form].append((q, p))
+    for passage in near.values():
+        usual = Counter(p - q for matches in passage for q, p in matches).most_common(1)[0][0]
+        yield [dict(sorted(matches, key=lambda m: -abs(m[1] - m[0] - usual))) for matches in passage]
+
+
 def leaks_in(texts: pa.Array, index: Benchmark) -> Iterator[tuple[int, int, float, bool]]:
     """(row, item, share of the item's windows, whether slots differ) for every leak in a batch."""
     words = words_of(texts)
@@ -163,12 +179,18 @@ def leaks_in(texts: pa.Array, index: Benchmark) -> Iterator[tuple[int, int, floa
     template = _matches(index.template, template_words(words), words.offsets)
     plain = _matches(index.plain, words.hashes, words.offsets)
     for r, item in template.keys() | plain.keys():
-        base = int(index.words.offsets[item])
-        slotted, literal = template.get((r, item), {}), plain.get((r, item), {})
-        share, same = _share(index.template, base, item, slotted), _share(index.plain, base, item, literal)
-        agree, differ = _slots_agree(index, item, slotted, words) if max(share, same) >= MIN_SHARE else (False, False)
-        if share >= MIN_SHARE and agree or same >= MIN_SHARE:
-            yield r, item, max(share, same), differ
+        base, end = (int(x) for x in index.words.offsets[item:item + 2])
+        forms = [template.get((r, item), []), plain.get((r, item), [])]
+        whole = [dict(reversed(matches)) for matches in forms]  # first places in the document
+        if max(_share(index.template, base, item, whole[0]), _share(index.plain, base, item, whole[1])) < MIN_SHARE:
+            continue
+        for slotted, literal in (*_passages(forms, end - base), whole):
+            share, same = _share(index.template, base, item, slotted), _share(index.plain, base, item, literal)
+            if max(share, same) >= MIN_SHARE:
+                agree, differ = _slots_agree(index, item, slotted, words)
+                if share >= MIN_SHARE and agree or same >= MIN_SHARE:
+                    yield r, item, max(share, same), differ
+                    break
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
