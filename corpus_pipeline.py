@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import benchmark_leaks
 from sluice.llm.exact_dedup import exact_duplicates
-from sluice.llm.language_id import UNKNOWN, identify_languages, language_model
+from sluice.llm.language_id import UNKNOWN, has_letter, identify_languages, language_model
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.packing import pack_documents
 from sluice.llm.tables import read_table, stored
 
+# A document's language counts as told from this score on, or from so many times an even share if there
+# are many languages. Of 2138 labelled documents in four languages that the network had not learned
+# from, the lowest score was 0.37, for a text of two characters; random letters and digits got 0.29 to 0.65.
+MIN_SCORE, MIN_OVER_CHANCE = 0.35, 1.4
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language the identifier can tell; those without any letter go."""
-    judged = identify_languages(docs, language_model(docs))
-    return judged.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents whose language the identifier can tell; those without any letter go, and those that
+    resemble no language more than the others. Without labels to learn from, all with a letter stay."""
+    model = language_model(docs)
+    if not model.languages:
+        return docs.filter(has_letter(F.col("text")))
+    least = min(MIN_SCORE, MIN_OVER_CHANCE / len(model.languages))
+    return identify_languages(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -24,3 +26,18 @@ def test_stages_keep_clean_documents(spark, tmp_path, tokenizer_dir):
     packed = corpus_pipeline.run(spark, base)
     assert {r.doc_id for r in packed.collect()} == {2, 3, 4}
     assert packed.filter(F.length("ids") != 4 * F.col("length")).count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "A clean text.", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_language_scores_count(spark, odd_dir):
+    """Labelled documents stay; of made-up random characters, those like no language go."""
+    rng = random.Random(1)
+    noise = [(-i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=800)), None) for i in range(1, 201)]
+    clean = spark.read.parquet(f"{odd_dir}/documents.parquet").filter("doc_id >= 0 and lang is not null and text rlike '[a-z]'").select("doc_id", "text", "lang")
+    kept = corpus_pipeline.keep_known_languages(spark, clean.union(spark.createDataFrame(noise, clean.schema)), "")
+    n = {r[0]: r[1] for r in kept.groupBy(F.col("doc_id") >= 0).count().collect()}
+    assert n[True] == clean.count() and n.get(False, 0) < len(noise)
