@@ -56,9 +56,8 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def frequent_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of shingles that are frequent in some batch of rows. A shingle that is
-    frequent in the whole table is so in at least one batch, so none is missed; the average set
-    size divided by FREQUENT_SHARE bounds their number."""
+    """Hashes and counts of shingles that are frequent in the whole table, counted in the batches of rows
+    where they are frequent. The average set size divided by FREQUENT_SHARE bounds their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for part in parts([batch]) for s in shingle_sets(part.column(0))]
@@ -70,7 +69,8 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.nd
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
                 starts = ends
 
-    rows = docs.select(text_col).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(text_col).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = rows.filter(F.col("n") >= FREQUENT_SHARE * docs.count()).toArrow()
     found, n = (rows.column(c).to_numpy() for c in ("shingle", "n"))
     order = np.argsort(found.view(U))
     return found.view(U)[order], n[order]

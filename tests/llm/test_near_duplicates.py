@@ -105,3 +105,11 @@ def test_word_hashes_follow_words():
     names = [w for t in texts for w in re.findall(r"\S+", (t or "").lower())]
     assert np.diff(words.offsets).tolist() == [len((t or "").split()) for t in texts]
     assert len(set(names)) == len(set(words.hashes.tolist())) == len(set(zip(names, words.hashes.tolist())))
+
+
+def test_frequent_shingles_are_frequent_in_the_whole_table(spark):
+    """Copies that lie next to each other are frequent in their batch only."""
+    texts = [" ".join(f"w{i // 5}x{k}" for k in range(9)) for i in range(12_000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert len(near_duplicates.frequent_shingles(docs, "text")[0]) == 0
+    assert len(near_duplicates.frequent_shingles(docs.limit(4), "text")[0]) == 5
