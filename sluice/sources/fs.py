@@ -40,3 +40,18 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file into a folder, which is made if missing; fails where the target exists."""
+    fs, p = _fs_path(spark, source)
+    _, to = _fs_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"can't move {source} to {target}")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
