@@ -23,6 +23,7 @@ from sluice.plans.silver import SilverBuild
 from sluice.retail import ENTITIES, ORDER_ITEMS, PRODUCTS
 from sluice.session import fresh_dir
 from sluice.sources.files import sql_over_views, write_parquet_and_read
+from sluice.sources.named_table import NamedTable
 
 ITEM_PRODUCT_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct",
                         "product_name", "category", "brand", "cost_price", "list_price"]
@@ -58,13 +59,21 @@ def _kept(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def gold_sales_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line-level sales fact of all non-cancelled Silver lines with exact decimal measures."""
-    return GoldBuild(spark, base_dir).detail
+    gold = GoldBuild(spark, base_dir)
+    return _published(gold, "gold_sales_detail", gold.detail)
+
+
+def _published(gold: GoldBuild, name: str, table: DataFrame) -> DataFrame:
+    """Make a table that was written by the build the newest version of the shared table ``name``."""
+    NamedTable(gold.spark, name).publish(f"{gold.out}/{name}", table.schema)
+    return table
 
 
 def gold_monthly_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders, units, gross and net sales and profit per month and category,
     aggregated from the written detail (no second join)."""
-    return GoldBuild(spark, base_dir).monthly
+    gold = GoldBuild(spark, base_dir)
+    return _published(gold, "gold_monthly_category", gold.monthly)
 
 
 def monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:

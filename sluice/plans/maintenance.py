@@ -3,6 +3,8 @@ evolution, load history, time travel and the comparisons that audit them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from sluice.plans.silver import SilverBuild
 from sluice.retail import CUSTOMER_UPDATE_COLUMNS, CUSTOMER_UPDATES, CUSTOMERS, LINEAGE, ORDERS, PRODUCTS
 from sluice.session import fresh_dir
 from sluice.sources.files import write_parquet_and_read
+from sluice.sources.named_table import NamedTable
 from sluice.sources.raw import bronze_rows, customer_update_rows, read_table
 
 UPDATED_CUSTOMER_COLUMNS = [*CUSTOMER_UPDATE_COLUMNS, *LINEAGE]
@@ -185,3 +188,38 @@ def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     with the delivery that wrote them (lines refused or never sent)."""
     s = SilverBuild(spark, base_dir)
     return s.orders.join(s.order_items.select("order_id"), "order_id", "left_anti").select(*s.orders.columns)
+
+
+def _version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: keys that are new in ``after``, and keys of both versions with another value in any column."""
+    columns = [c for c in after.columns if c != "customer_id"]
+    row = lambda df: F.struct(*(F.col(c) if c in df.columns else F.lit(None).cast(after.schema[c].dataType).alias(c) for c in columns))
+    both = after.select("customer_id", row(after).alias("new")).join(before.select("customer_id", row(before).alias("old")), "customer_id", "left")
+    return both.agg(F.count_if(F.col("old").isNull()).alias("inserted"),
+                    F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed_rows"))
+
+
+def customer_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep Silver customers as a named table through a new column and two merges of the same change feed, and
+    report what each version holds and changed."""
+    table = NamedTable(spark, "silver_customers", fresh_dir(spark, "customer-versions"))
+    table.overwrite(SilverBuild(spark, base_dir).customers)
+    source = write_parquet_and_read(customer_update_source(spark, base_dir).select(*UPDATED_CUSTOMER_COLUMNS),
+                                    fresh_dir(spark, "customer-changes"))
+    table.add_columns(source)
+    table.merge(source, "customer_id")
+    table.merge(source, "customer_id")
+
+    reports, none = [], F.lit(0).cast("long")
+    for v in table.versions():
+        rows, operation = table.read(v), table.operation(v)
+        report = rows.agg(F.count(F.lit(1)).alias("output_rows"))
+        if v == 0:
+            report = report.withColumns({"inserted": none, "updated": none, "changed_rows": none})
+        else:
+            before = table.read(v - 1)
+            merged = source.join(before, "customer_id", "left_semi") if operation == "MERGE" else source.limit(0)
+            report = report.crossJoin(_version_changes(before, rows)).crossJoin(merged.agg(F.count(F.lit(1)).alias("updated")))
+        reports.append(report.select(F.lit(v).alias("version"), F.lit(operation).alias("operation"),
+                                     F.array(*map(F.lit, rows.columns)).alias("column_names"), "output_rows", "inserted", "updated", "changed_rows"))
+    return reduce(DataFrame.union, reports)

@@ -55,3 +55,13 @@ def size(spark: SparkSession, path: str) -> int:
     """Bytes of all files under ``path``."""
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
