@@ -3,7 +3,8 @@
 Two bigram models over the tokens of one public vocabulary are counted in one pass: the background
 from every document of the corpus, the target from documents that are labelled as good. A document's
 score is the difference of its mean losses per token, so what is hard for both models, such as rare
-words, cancels out. Low scores are close to the target.
+words, cancels out. Low scores are close to the target. No model knows the document it scores: a
+document's own counts are taken out of both.
 
 Bigrams are counted exactly, in a stored table that grows with the corpus. The counts of the most
 frequent ones, a bounded number, are sent to every task. The others are joined to chunks of documents:
@@ -130,12 +131,29 @@ def frequent_bigrams(bigrams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows["bigram"].to_numpy(), np.stack([rows["background"].to_numpy(), rows["target"].to_numpy()])
 
 
-def losses(tokens: np.ndarray, before: np.ndarray, pairs: np.ndarray, followed: np.ndarray) -> np.ndarray:
-    """Loss in bits of the second token of each pair, one row per model: bigram shares mixed with token
-    shares, where every token counts once more than it was seen."""
-    total = tokens.sum(1, keepdims=True) + tokens.shape[1]
-    p = BIGRAM_WEIGHT * followed / np.maximum(before[:, pairs >> 32], 1) + (1 - BIGRAM_WEIGHT) * (tokens[:, pairs & 0xFFFFFFFF] + 1) / total
-    return -np.log2(p)
+def mean_losses(tokens: np.ndarray, before: np.ndarray, followed: np.ndarray, bigrams: np.ndarray, place: np.ndarray,
+                row: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Mean loss in bits per token of each document, one row per model: bigram shares mixed with token shares,
+    where every token counts once more than it was seen.
+
+    ``bigrams`` are different ones, ``followed`` their counts, ``place`` and ``row`` the bigram and the document
+    of each token. ``known`` tells which models a document was counted in, one row per model. Its own counts are
+    taken out of these first, or a model would expect what it has seen there."""
+    def own(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:  # how often the same document has the same key
+        _, same = np.unique(doc << 32 | keys, return_inverse=True)
+        return np.bincount(same, weights)[same]
+
+    each, n = np.unique(row * len(bigrams) + place, return_counts=True)
+    doc, at = np.divmod(each, max(len(bigrams), 1))
+    first, second, size = bigrams[at] >> 32, bigrams[at] & 0xFFFFFFFF, np.bincount(row, minlength=known.shape[1])
+    in_model = known[:, doc]
+    # A bigram of this document alone may be missing from the counts; it is left with none either way.
+    pairs = np.maximum(followed[:, at] - in_model * n, 0)
+    firsts = np.maximum(before[:, first] - in_model * own(first, n), 1)
+    seconds = tokens[:, second] - in_model * own(second, n) + 1
+    total = tokens.sum(1, keepdims=True) - in_model * size[doc] + tokens.shape[1]
+    p = BIGRAM_WEIGHT * pairs / firsts + (1 - BIGRAM_WEIGHT) * seconds / total
+    return np.stack([np.bincount(doc, -np.log2(x) * n, len(size)) for x in p]) / np.maximum(size, 1)
 
 
 def score_documents(sequences: DataFrame, counts: Counts, id_col: str = "doc_id") -> DataFrame:
@@ -153,13 +171,13 @@ def score_documents(sequences: DataFrame, counts: Counts, id_col: str = "doc_id"
         followed[:, found] = frequent.value[1][:, at]
         followed[:, np.searchsorted(bigrams, known["bigram"].to_numpy())] = known["background"].to_numpy(), known["target"].to_numpy()
         row = np.repeat(np.arange(len(n)), n)
-        means = [pa.array(np.bincount(row, x[place], len(n)) / np.maximum(n, 1), mask=n == 0)
-                 for x in losses(*shared.value, bigrams, followed)]
+        known_to = np.stack([np.ones(len(n), np.int64), docs["target"].to_numpy().astype(np.int64)])
+        means = [pa.array(x, mask=n == 0) for x in mean_losses(*shared.value, followed, bigrams, place, row, known_to)]
         return pa.table([docs[id_col], pa.array(n), *means], names=[id_col, "n_tokens", "background_loss", "target_loss"])
 
-    known = chunk_bigrams(sequences, frequent).select("chunk", "bigram").join(counts.bigrams, "bigram")
+    known = chunk_bigrams(sequences, frequent).select("chunk", "bigram").join(counts.bigrams.filter("background > 1"), "bigram")
     kind = sequences.schema[id_col].dataType.simpleString()
-    scored = sequences.select(id_col, "chunk", "tokens").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+    scored = sequences.select(id_col, "chunk", "target", "tokens").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         score, f"`{id_col}` {kind}, n_tokens long, background_loss double, target_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 

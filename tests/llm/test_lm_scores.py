@@ -32,11 +32,16 @@ def test_counts_and_scores(spark, tokenizer_dir, monkeypatch):
     for frequent in (0, 8):  # some or all counts by the join
         monkeypatch.setattr(lm_scores, "FREQUENT_BIGRAMS", frequent)
         assert {r.doc_id: r for r in score_documents(sequences, counts).collect()} == got
-    tokens = [encoding.n_vocab, *encoding.encode_ordinary(rows[0][1])]
-    for row, loss in enumerate((got[0].background_loss, got[0].target_loss)):
-        total = counts.tokens[row].sum() + encoding.n_vocab + 1
-        p = [0.7 * exact[row][a << 32 | b] / counts.before[row][a] + 0.3 * (counts.tokens[row][b] + 1) / total for a, b in zip(tokens, tokens[1:])]
-        assert abs(loss + np.mean(np.log2(p))) < 1e-9
+    for i, text, good in rows[:20]:  # each against models counted anew without it
+        tokens = [encoding.n_vocab, *encoding.encode_ordinary(text)]
+        for loss, others in ((got[i].background_loss, [r[1] for r in rows if r[0] != i and r[1]]),
+                             (got[i].target_loss, [r[1] for r in rows if r[0] != i and r[1] and r[2]])):
+            known = [[encoding.n_vocab, *encoding.encode_ordinary(t)] for t in others]
+            seen, before = Counter(t for k in known for t in k[1:]), Counter(t for k in known for t in k[:-1])
+            pairs = Counter(p for k in known for p in zip(k, k[1:]))
+            total = sum(seen.values()) + encoding.n_vocab + 1
+            p = [0.7 * pairs[a, b] / max(before[a], 1) + 0.3 * (seen[b] + 1) / total for a, b in zip(tokens, tokens[1:])]
+            assert abs(loss + np.mean(np.log2(p))) < 1e-9
 
 
 def test_every_bigram_has_its_own_count(spark, tokenizer_dir):
@@ -54,3 +59,15 @@ def test_labelled_documents_score_lower(spark, odd_dir):
     labels = spark.read.parquet(f"{odd_dir}/labels.parquet").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     means = {r[0]: r[1] for r in document_lm_scores(spark, odd_dir).join(labels, "doc_id").groupBy(F.expr("quality = 1 and toxic = 0")).agg(F.mean("score")).collect()}
     assert means[True] < means[False]
+
+
+def test_labels_at_random_make_no_difference(spark, tokenizer_dir, small_dir):
+    """A document must not look close to the target only because it was counted there."""
+    docs = (spark.read.parquet(f"{small_dir}/documents.parquet").filter("length(text) > 200").dropDuplicates(["text"])
+            .select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("good")))
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    sequences = token_sequences(docs, path, "good")
+    scores = score_documents(sequences, model_counts(sequences, path)).join(docs.select("doc_id", "good"), "doc_id")
+    groups = {r.good: r for r in scores.groupBy("good").agg(F.mean("score").alias("mean"), F.var_samp("score").alias("spread"), F.count("score").alias("n")).collect()}
+    noise = sum(r.spread / r.n for r in groups.values()) ** 0.5
+    assert abs(groups[True].mean - groups[False].mean) < 4 * noise
