@@ -52,9 +52,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("_row", F.monotonically_increasing_id()))
     hashed = stored(hashed, "text-hashes")
 
-    order = F.struct("_chars", (-F.col("_id")).alias("a"), (-F.col("_row")).alias("b"))
+    order = F.struct((-F.col("_chars")).alias("a"), F.col("_id").isNull().alias("b"), "_id", "_row")
     groups = (hashed.filter("_full is not null").groupBy("_full")
-              .agg(F.count(F.lit(1)).alias("group_size"), F.max_by(F.struct("_id", "_row"), order).alias("_keep")))
+              .agg(F.count(F.lit(1)).alias("group_size"), F.min_by(F.struct("_id", "_row"), order).alias("_keep")))
     groups = stored(groups, "text-groups")  # a plain table on this side lets Spark split the rows of a large group
     others = [c for c in hashed.columns if not c.startswith("_")]
     repeated = hashed.join(groups, "_full").select(

@@ -8,7 +8,6 @@ applied to whole texts, many windows at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import read_table
+from sluice.llm.tables import read_table, release_memory
 from sluice.llm.word_hashes import string_bytes
 
 UNKNOWN = "und"
@@ -175,24 +174,28 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), which replace columns of these names.
+def language(text: Column, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of each text, as a struct.
 
     Null and empty texts and texts without a letter are ``und`` with score 0, and so is everything
     if the model knows no language. Each row is judged by its whole text alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in batches:
-            known = batch.column("_letters").to_numpy(zero_copy_only=False) & (len(names) > 1)
-            p = predict(shared.value, batch.column(text_col)) if known.any() else np.zeros((len(known), 1))
-            best = np.where(known, p.argmax(1), len(names) - 1)
-            new = {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(np.where(known, np.minimum(p.max(1), 1), 0.0))}
-            yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in batch.schema.names], names=batch.schema.names)
-
-    rows = docs.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "_letters": has_letter(F.col(text_col))})
-    return rows.mapInArrow(judge, rows.schema).drop("_letters")
+    names = np.array([*model.languages, UNKNOWN], object)
+
+    def judge(texts: pa.Array) -> pa.Array:  # null where there is no letter
+        known = texts.is_valid().to_numpy(zero_copy_only=False) & (len(names) > 1)
+        p = predict(model, texts) if known.any() else np.zeros((len(known), 1))
+        best = np.where(known, p.argmax(1), len(names) - 1)
+        scores = np.where(known, np.minimum(p.max(1), 1), 0.0)
+        release_memory()
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(scores)], names=["lang_pred", "score"])
+
+    return F.arrow_udf(judge, "lang_pred string, score double")(F.when(has_letter(text), text))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``lang_pred`` and ``score`` of :func:`language`, which replace columns of these names."""
+    told = language(F.col(text_col), model)
+    return docs.withColumns({"lang_pred": told["lang_pred"], "score": told["score"]})
 
 
 def held_out(id_col: str) -> Column:

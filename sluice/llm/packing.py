@@ -10,6 +10,7 @@ among the pieces of their length.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import os
@@ -30,10 +31,12 @@ SALTS = 256  # slices of a length; at most SEQUENCE_TOKENS * SALTS rows are broa
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@functools.cache
 def byte_encoding(tokenizer_path: str):
     """The byte-level vocabulary of a tokenizer file as a tiktoken encoding, which gives the same
     ids several times faster. The file writes each byte as a printable character: bytes that are
-    printable in Latin-1 as themselves, the others as the characters from 256 on, in order."""
+    printable in Latin-1 as themselves, the others as the characters from 256 on, in order. A Python
+    process loads a file once."""
     import tiktoken
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = json.load(f)
