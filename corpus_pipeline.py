@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import benchmark_leaks
 from sluice.llm.exact_dedup import exact_duplicates
-from sluice.llm.language_id import UNKNOWN, has_letter, identify_languages, language_model
+from sluice.llm.language_id import has_letter, language, language_model
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.packing import pack_documents
 from sluice.llm.tables import read_table, stored
@@ -27,13 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     if not model.languages:
         return docs.filter(has_letter(F.col("text")))
     least = min(MIN_SCORE, MIN_OVER_CHANCE / len(model.languages))
-    return identify_languages(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
+    return docs.filter(language(F.col("text"), model)["score"] >= least)  # without a letter, the score is 0
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group with the same text up to white space; of a repeated row, one."""
-    rest = [F.col(c) for c in docs.columns if c != "doc_id"]
-    return exact_duplicates(docs, carry=rest).filter("kept").select(docs.columns)
+    return exact_duplicates(docs, carry=[F.struct("*").alias("document")]).filter("kept").select("document.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
