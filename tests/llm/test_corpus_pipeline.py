@@ -41,3 +41,16 @@ def test_language_scores_count(spark, odd_dir):
     kept = corpus_pipeline.keep_known_languages(spark, clean.union(spark.createDataFrame(noise, clean.schema)), "")
     n = {r[0]: r[1] for r in kept.groupBy(F.col("doc_id") >= 0).count().collect()}
     assert n[True] == clean.count() and n.get(False, 0) < len(noise)
+
+
+def test_other_columns_arrive_unchanged(spark, tmp_path):
+    """Extra columns may have names that the stages use themselves."""
+    base, names = str(tmp_path), ["score", "lang_pred", "kept", "keep_id", "group_size", "document", "_source", "_letters", "_id", "_text"]
+    texts = ["Where does the old road along the river lead to?", "Où mène la vieille route le long du fleuve ?", "A third text about something else."]
+    docs = spark.createDataFrame([(i, t, "en", *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)], ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([(1, "Is this question in none of the documents above?")], "item_id long, text string").write.parquet(f"{base}/benchmark.parquet")
+    table = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, base)
+    assert table.columns == docs.columns
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, docs.collect()))
