@@ -15,12 +15,13 @@ whole segments. That gives short signatures to join on:
 Identical sets are one node. Sets with a common signature are compared: first each with the smallest
 of its signature's group, and then only pairs that are not yet in one component, so that a large
 group of near copies costs about one comparison each. Most unrelated pairs already differ too much
-in a quarter of their shingles, which is kept in short form; the rest are compared in full.
+in a quarter of their shingles, which is kept in short form; the rest are compared in full. For that
+their texts travel, which compress to half the size of their shingles' hashes, and are hashed again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -189,43 +190,44 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(meet, "signature long, hub long, other long")
 
 
-def _close(pairs: DataFrame, sets: DataFrame, shingles: str, exact: bool) -> DataFrame:
-    """The pairs (``a``, ``b``) that are linked by their ``shingles`` in ``sets``, or may be when these are samples."""
-    kind = U if exact else np.uint32
+def _samples(packed: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(b.as_buffer(), np.uint32) for b in packed)
 
+
+def _close(pairs: DataFrame, sets: DataFrame, column: str, unpack: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
+    """The pairs (``a``, ``b``) that are linked by the shingles that ``unpack`` finds in a ``column`` of ``sets``,
+    or may be when these are samples."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             ok = []
-            for x, y, size in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "size"))):
-                x, y = np.frombuffer(x, kind), np.frombuffer(y, kind)
+            for x, y, size in zip(unpack(batch.column("x")), unpack(batch.column("y")), batch.column("size").to_pylist()):
                 differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
                 ok.append(9 * differ <= size)  # the same as a similarity of at least 0.8
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    left = sets.select(F.col("shingle_set").alias("a"), F.col("n_shingles").alias("m"), F.col(shingles).alias("x"))
-    right = sets.select(F.col("shingle_set").alias("b"), F.col("n_shingles").alias("n"), F.col(shingles).alias("y"))
+    left = sets.select(F.col("shingle_set").alias("a"), F.col("n_shingles").alias("m"), F.col(column).alias("x"))
+    right = sets.select(F.col("shingle_set").alias("b"), F.col("n_shingles").alias("n"), F.col(column).alias("y"))
     rows = pairs.join(left, "a").join(right, "b").filter("5 * least(m, n) >= 4 * greatest(m, n)")
     return rows.select("a", "b", (F.col("m") + F.col("n")).alias("size"), "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The pairs (``a``, ``b``) of ``nodes`` whose sets have a similarity of at least 0.8."""
-    maybe = stored(_close(pairs, nodes, "sample", exact=False), "similar-samples")
+    maybe = stored(_close(pairs, nodes, "sample", _samples), "similar-samples")
     used = maybe.select(F.col("a").alias("shingle_set")).union(maybe.select("b")).distinct()
     wanted = nodes.join(used, "shingle_set", "left_semi").select(F.col("id").alias(id_col))
-    return stored(_close(maybe, stored(_sets(docs, wanted, id_col, text_col), "shingle-sets"), "shingles", exact=True), "links")
+    return stored(_close(maybe, stored(_set_texts(docs, wanted, id_col, text_col), "set-texts"), "text", shingle_sets), "links")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(``shingle_set``, ``n_shingles``, ``shingles``) of the rows whose ids are in ``wanted``, each set once."""
+def _set_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(``shingle_set``, ``n_shingles``, ``text``) of the rows whose ids are in ``wanted``, one text for each set."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            sets = list(shingle_sets(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["shingle_set", "n_shingles", "shingles"])
+            named = [(set_name(s), len(s)) for s in shingle_sets(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in zip(*named)), batch.column(0)], names=["shingle_set", "n_shingles", "text"])
 
     rows = KeyFilter(wanted, id_col).flag(docs.select(id_col, text_col), id_col, "_wanted")
-    return rows.filter("_wanted").select(text_col).mapInArrow(build, "shingle_set long, n_shingles long, shingles binary").dropDuplicates(["shingle_set"])
+    return rows.filter("_wanted").select(text_col).mapInArrow(build, "shingle_set long, n_shingles long, text string").dropDuplicates(["shingle_set"])
 
 
 def _open_signatures(shared: DataFrame, grouped: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -252,12 +254,12 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, nodes: DataFrame, id_
     """Links between components within signatures of many sets. Their sets are dealt into blocks, each
     two blocks meet in one task, and only links that join two components come out."""
     wanted = nodes.join(members.select(F.col("node").alias("shingle_set")).distinct(), "shingle_set", "left_semi")
-    sets = _sets(docs, wanted.select(F.col("id").alias(id_col)), id_col, text_col)
+    texts = _set_texts(docs, wanted.select(F.col("id").alias(id_col)), id_col, text_col)
     blocks = F.ceil(F.greatest(F.col("members") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
         "facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("signature", F.least("own", "facing").alias("i"), F.greatest("own", "facing").alias("j"), "node", "component")
-    dealt = dealt.join(sets.select(F.col("shingle_set").alias("node"), "shingles"), "node")
+    dealt = dealt.join(texts.select(F.col("shingle_set").alias("node"), "text"), "node")
     return dealt.groupBy("signature", "i", "j").applyInArrow(_join_components, "a long, b long")
 
 
@@ -265,7 +267,7 @@ def _join_components(block: pa.Table) -> pa.Table:
     """Links (``a``, ``b``) that join the components of a block's sets. An index lists for each shingle the
     sets that have it, in flat arrays, so the memory taken is a small multiple of the block's size."""
     node, component = block["node"].to_numpy(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-    sets = [np.frombuffer(b, U) for b in block["shingles"].to_pylist()]
+    sets = list(shingle_sets(block["text"].combine_chunks()))
     size = np.array([len(s) for s in sets])
     ends = np.cumsum(size)
     shingles = np.concatenate(sets)
