@@ -65,3 +65,14 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, empty if it has none; only the file's beginning is read."""
+    fs, p = _fs_path(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return str(reader.readLine() or "")
+    finally:
+        reader.close()
