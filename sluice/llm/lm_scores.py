@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.packing import byte_encoding
-from sluice.llm.tables import read_table, stored
+from sluice.llm.tables import KeyFilter, read_table, stored
 
 CHUNK_TOKENS = 1 << 20  # a chunk ends with the document that reaches so many tokens
 FREQUENT_BIGRAMS = 1 << 20  # at most so many are broadcast, with two 8-byte counts each
@@ -184,8 +184,15 @@ def score_documents(sequences: DataFrame, counts: Counts, id_col: str = "doc_id"
 
 def document_lm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How close every document is to the documents labelled as good and not toxic."""
-    docs, tokenizer = read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     good = read_table(spark, base_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    # Stored, the ids have a known size: while they are few, texts are not shuffled to meet them.
-    sequences = token_sequences(docs.join(stored(good, "good-ids"), "doc_id", "left"), tokenizer, "good")
+    sequences = token_sequences(marked(read_table(spark, base_dir, "documents").select("doc_id", "text"), stored(good, "good-ids")), tokenizer, "good")
     return score_documents(sequences, model_counts(sequences, tokenizer))
+
+
+def marked(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with the other columns of ``marks``, which has an id once; null where it lacks the id. Only
+    documents that are likely to have a mark are shuffled to meet it, however many marks there are."""
+    flagged = KeyFilter(marks, id_col).flag(docs, id_col, "_likely")
+    likely = flagged.filter("_likely").join(marks, id_col, "left")
+    return likely.unionByName(flagged.filter("not _likely"), allowMissingColumns=True).drop("_likely")

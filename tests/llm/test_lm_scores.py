@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sluice.llm import lm_scores
-from sluice.llm.lm_scores import bigrams_of, document_lm_scores, model_counts, score_documents, token_sequences
+from sluice.llm.lm_scores import bigrams_of, document_lm_scores, marked, model_counts, score_documents, token_sequences
 from sluice.llm.packing import byte_encoding
 
 
@@ -71,3 +71,11 @@ def test_labels_at_random_make_no_difference(spark, tokenizer_dir, small_dir):
     groups = {r.good: r for r in scores.groupBy("good").agg(F.mean("score").alias("mean"), F.var_samp("score").alias("spread"), F.count("score").alias("n")).collect()}
     noise = sum(r.spread / r.n for r in groups.values()) ** 0.5
     assert abs(groups[True].mean - groups[False].mean) < 4 * noise
+
+
+def test_marks_meet_their_documents(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(None, "no id"), (3, "text 3 again")], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, True) for i in range(0, 90, 3)], "doc_id long, good boolean")
+    got = marked(docs, marks).collect()
+    assert len(got) == 52
+    assert all(r.good == (True if r.doc_id is not None and r.doc_id % 3 == 0 else None) for r in got)
