@@ -25,11 +25,12 @@ UNTIL = "until_seq"
 ACCEPTED = "accepted_seq"
 
 
-def versions(valid: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def versions(valid: DataFrame, key: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Newest valid row per key and delivery, with the last delivery it stays the candidate. With a
     key's rows newest first, the row before a delivery's newest belongs to the next delivery, so one
     window gives both."""
-    following = F.lag("batch_seq").over(Window.partitionBy(key).orderBy(*newest_order(columns)))
+    keys = [key] if isinstance(key, str) else key
+    following = F.lag("batch_seq").over(Window.partitionBy(*keys).orderBy(*newest_order(columns)))
     rows = valid.withColumn(UNTIL, following - 1)
     return rows.filter(F.col(UNTIL).isNull() | (F.col(UNTIL) >= F.col("batch_seq")))
 
@@ -60,14 +61,19 @@ def fold_orders(order_versions: DataFrame, customer_from: DataFrame) -> DataFram
     return v.withColumn("accepted_now", F.col(UNTIL).isNull() & F.col("customer_from").isNotNull())
 
 
-def silver_from_versions(folded: DataFrame, key: str, columns: Sequence[str],
+def silver_from_versions(folded: DataFrame, key: str | Sequence[str], columns: Sequence[str],
                          keep_accepted: bool = False) -> DataFrame:
     """The newest version that was ever written, per key."""
     written = folded.filter(F.col(ACCEPTED).isNotNull())
-    newest = first_by(written, [key], [F.col("batch_seq").desc(), F.col(ACCEPTED).asc()])
+    newest = first_by(written, [key] if isinstance(key, str) else key, [F.col("batch_seq").desc(), F.col(ACCEPTED).asc()])
     return newest.select(*columns, *([ACCEPTED] if keep_accepted else []))
 
 
+def moved_keys(valid: DataFrame, key: str, parent: str) -> DataFrame:
+    """Keys whose rows name more than one parent. Only the two ids are shuffled."""
+    return valid.groupBy(key).agg(F.min(parent).alias("_least"), F.max(parent).alias("_most")).filter("_least < _most").select(key)
+
+
 def order_acceptance_windows(folded_orders: DataFrame) -> DataFrame:
     """Spans of deliveries during which each order's candidate is accepted."""
     return (folded_orders.filter(F.col(ACCEPTED).isNotNull())

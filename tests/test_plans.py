@@ -1,9 +1,10 @@
 """Physical plan shapes: join strategies, pushdown, pruning and map-side top-1."""
 
+from sluice.operators import fold
 from sluice.operators.dedupe import newest_per_key
 from sluice.plans import analytics, profiling
 from sluice.plans.silver import SilverBuild
-from sluice.retail import ORDERS
+from sluice.retail import ORDER_ITEMS, ORDERS
 from sluice.sources.raw import bronze_rows
 
 
@@ -61,17 +62,22 @@ def test_gold_broadcasts_products_only(spark, tiny_dir):
 
 
 def test_silver_lines_take_three_shuffles(spark, tiny_dir):
-    """Without broadcasts by size: one by line for the versions, one by order, one by line for the newest."""
+    """Without broadcasts by size: the lines' two ids by line, to find those that moved to another order, then the
+    lines and the orders' spans by order. Joins of the lines with orders need no further one."""
     build = SilverBuild(spark, tiny_dir)
-    build.order_fold, build.product_bound  # stored or counted apart from the lines' plan
+    build.order_fold, build.product_bound, build._item_parts  # stored or counted apart from the lines' plan
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _plan(build.order_items)
+        joined = _plan(build.order_items.join(build.order_fold.select("order_id"), "order_id"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert plan.count("Exchange hashpartitioning(order_item_id") == 2
-    assert plan.count("Exchange hashpartitioning(order_id") == 2  # the lines, and the orders' spans
+    moved = _plan(fold.moved_keys(build.valid(ORDER_ITEMS), "order_item_id", "order_id"))
+    assert moved.count("Exchange hashpartitioning(order_item_id") == 1 and "discount_pct" not in moved.split("Exchange")[0]
+    assert plan.count("Exchange hashpartitioning(order_item_id") == 0
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+    assert joined.count("Exchange hashpartitioning(order_id") == 3  # and the joined orders
 
 
 def test_order_lookup_reads_only_its_orders(spark, tiny_dir):
