@@ -1,8 +1,10 @@
 """Physical plan shapes: join strategies, pushdown, pruning and map-side top-1."""
 
 from sluice.operators import fold
+from sluice.operators.changes import upsert
 from sluice.operators.dedupe import newest_per_key
 from sluice.plans import analytics, profiling
+from sluice.plans.gold import sales_detail
 from sluice.plans.silver import SilverBuild
 from sluice.retail import ORDER_ITEMS, ORDERS
 from sluice.sources.raw import bronze_rows
@@ -85,3 +87,13 @@ def test_order_lookup_reads_only_its_orders(spark, tiny_dir):
     assert "PushedFilters: [In(order_id, [100,102])]" in _plan(rows)
     found = analytics.order_lookup(spark, tiny_dir, (100, 102, 102, 7)).collect()
     assert sorted((r.order_id, r.order_status, r.batch_seq) for r in found) == [(100, "Completed", 1), (102, "Completed", 2)]
+
+
+def test_growing_tables_are_never_broadcast(spark, tiny_dir):
+    """However few bytes they seem to take, orders and customers are not shipped whole to the driver and every task."""
+    s = analytics.GoldBuild(spark, tiny_dir).silver
+    plan = _plan(sales_detail(s.customers, s.products, s.orders, s.order_items, s.max_broadcast_rows, s.product_bound))
+    assert "SortMergeJoin [order_id" in plan and "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [product_id" in plan
+    assert "BroadcastHashJoin [order_id" not in plan and "BroadcastHashJoin [customer_id" not in plan
+    changed = upsert(s.customers, s.customers, "customer_id", check=False, large_source=True)
+    assert "BroadcastHashJoin [customer_id" not in _plan(changed)
