@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import month_key
+from sluice.functions.measures import exact_sum
 from sluice.operators import aggregates as agg
 from sluice.operators.joins import broadcast_join, salted_sort_merge_join
 from sluice.operators.windows import growth_over_previous, rank_all, top_n_per_group
@@ -155,7 +156,7 @@ def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_growth_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly = monthly_category(GoldBuild(spark, base_dir).lines).select("category", "order_month", "net_sales")
+    monthly = GoldBuild(spark, base_dir).lines.groupBy("category", "order_month").agg(exact_sum("net_sales"))
     return growth_over_previous(monthly, "net_sales", "order_month", group=["category"])
 
 

@@ -55,9 +55,12 @@ def sales_detail(customers: DataFrame, products: DataFrame, orders: DataFrame, i
 
 def monthly_category(detail: DataFrame) -> DataFrame:
     """gold_monthly_category: per month and category, distinct orders, units and exact sums.
-    Distinct orders cannot be added across categories (an order spans several)."""
-    return detail.groupBy("order_month", "category").agg(
-        F.countDistinct("order_id").alias("num_orders"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        exact_sum("gross_sales"), exact_sum("net_sales"), exact_sum("profit"),
-    ).select(*MONTHLY_COLUMNS)
+    Distinct orders cannot be added across categories (an order spans several). They are counted apart, so that
+    only their ids are shuffled and not the sums of each order. This reads ``detail`` twice: pass a stored table."""
+    group = MONTHLY_COLUMNS[:2]
+    orders = detail.select(*group, "order_id").distinct().groupBy(*group).agg(F.count("order_id").alias("num_orders"))
+    sums = detail.groupBy(*group).agg(F.sum("quantity").cast("bigint").alias("units_sold"),
+                                      exact_sum("gross_sales"), exact_sum("net_sales"), exact_sum("profit"))
+    # Either side has one row per group and null for the other's values.
+    both = orders.unionByName(sums, allowMissingColumns=True)
+    return both.groupBy(*group).agg(*(F.max(c).alias(c) for c in MONTHLY_COLUMNS[2:]))
