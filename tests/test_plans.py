@@ -4,7 +4,7 @@ from sluice.operators import fold
 from sluice.operators.changes import upsert
 from sluice.operators.dedupe import newest_per_key
 from sluice.plans import analytics, profiling
-from sluice.plans.gold import sales_detail
+from sluice.plans.gold import monthly_category, sales_detail
 from sluice.plans.silver import SilverBuild
 from sluice.retail import ORDER_ITEMS, ORDERS
 from sluice.sources.raw import bronze_rows
@@ -97,3 +97,31 @@ def test_growing_tables_are_never_broadcast(spark, tiny_dir):
     assert "BroadcastHashJoin [order_id" not in plan and "BroadcastHashJoin [customer_id" not in plan
     changed = upsert(s.customers, s.customers, "customer_id", check=False, large_source=True)
     assert "BroadcastHashJoin [customer_id" not in _plan(changed)
+
+
+def test_distinct_orders_are_shuffled_without_sums(spark, tiny_dir):
+    """Each order of each month and category is shuffled to be counted, but only as its id."""
+    plan = _plan(monthly_category(analytics.GoldBuild(spark, tiny_dir).detail)).split("\n")
+    at = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(order_month" in line and "order_id" in line]
+    assert at and all("functions=[]" in plan[i + 1] for i in at)
+
+
+def test_settled_lines_are_shuffled_once(spark, tiny_dir):
+    """Silver lines and refused candidates come from one shuffle of the lines, and are the same as when built apart."""
+    build, apart = SilverBuild(spark, tiny_dir), SilverBuild(spark, tiny_dir)
+    build.order_fold, build.product_bound, build._item_parts
+    keep, written = build._keep, []
+    build._keep = lambda name, df: (written.append(df), keep(name, df))[1]
+    build.settle_items()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # a plan shows what it reuses only so
+    try:
+        plan = _plan(written[0].select("*"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    lines = [line for line in plan.split("\n") if "Exchange hashpartitioning(order_id" in line and "REPARTITION_BY_COL" in line]
+    assert len([line for line in lines if "Reused" not in line]) == len(build._item_parts)
+    for name in ("order_items", "unmatched_items"):
+        columns = getattr(build, name).columns
+        assert sorted(map(str, getattr(build, name).collect())) == sorted(map(str, getattr(apart, name).select(*columns).collect()))
+    assert build.unmatched_items.count() > 0
