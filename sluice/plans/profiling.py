@@ -10,7 +10,7 @@ from sluice.operators.aggregates import key_profile, row_counts
 from sluice.operators.quality import REASON, tag
 from sluice.plans.gold import joined_lines, monthly_category, sales_detail
 from sluice.plans.silver import SilverBuild
-from sluice.retail import CUSTOMER_UPDATES_TABLE, CUSTOMERS, ENTITIES, LISTED_VALUES, ORDER_ITEMS, ORDERS
+from sluice.retail import CUSTOMER_UPDATES_TABLE, CUSTOMERS, ENTITIES, LISTED_VALUES, ORDER_ITEMS, ORDERS, PRODUCTS
 from sluice.session import fresh_dir
 from sluice.sources.files import write_parquet_and_read
 from sluice.sources.raw import bronze_rows, deliveries, read_table
@@ -142,7 +142,7 @@ def categorical_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of every layer after all deliveries, and the line count before and after the
     Gold joins."""
-    s = SilverBuild(spark, base_dir).store(*ENTITIES)
+    s = SilverBuild(spark, base_dir).settle_items().store(CUSTOMERS, PRODUCTS, ORDERS)
     rejects = write_parquet_and_read(s.rejects(), fresh_dir(spark, "rejects"))
     detail = write_parquet_and_read(sales_detail(s.customers, s.products, s.orders, s.order_items),
                                     fresh_dir(spark, "gold_sales_detail"))
