@@ -125,3 +125,10 @@ def test_settled_lines_are_shuffled_once(spark, tiny_dir):
         columns = getattr(build, name).columns
         assert sorted(map(str, getattr(build, name).collect())) == sorted(map(str, getattr(apart, name).select(*columns).collect()))
     assert build.unmatched_items.count() > 0
+
+
+def test_many_products_are_never_broadcast(spark, tiny_dir):
+    """Beyond the given number of products Gold shuffles them, however few bytes their file takes."""
+    s = analytics.GoldBuild(spark, tiny_dir).silver
+    plan = _plan(sales_detail(s.customers, s.products, s.orders, s.order_items, max_broadcast_rows=1, product_bound=2))
+    assert "SortMergeJoin [product_id" in plan
